@@ -1,0 +1,20 @@
+"""Join helpers with an explicit size check on the side that is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Row bound below which a dimension table (layers, points, zones) is broadcast.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is returned
+    unhinted, and the planner (with adaptive execution measuring the real shuffle size)
+    chooses a shuffled join instead.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
