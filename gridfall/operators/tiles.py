@@ -178,20 +178,25 @@ def convert_cell_type(current: DataFrame, target: str = "uint16") -> DataFrame:
     return current.select(*TILE_KEY, convert_cells(F.col("cells"), target).alias("cells"))
 
 
-def tile_anomalies(cells: Column) -> Column:
-    """Each valid element minus the mean of the tile's valid elements."""
-    valid = F.filter(cells, lambda v: v.isNotNull())
-    mean = F.try_divide(F.aggregate(valid, F.lit(0.0), lambda acc, v: acc + v), F.size(valid))
-    return F.transform(cells, lambda v: v - mean)
+def tile_anomalies(current: DataFrame) -> DataFrame:
+    """Each valid element minus the mean of its tile's valid elements (NULL stays NULL).
 
+    The mean is its own column first, so the per-element lambda reads a value instead of
+    re-aggregating the array for every element.
+    """
+    valid = F.filter("cells", lambda v: v.isNotNull())
+    with_mean = current.select(
+        *TILE_KEY, "cells",
+        F.try_divide(F.aggregate(valid, F.lit(0.0), lambda acc, v: acc + v), F.size(valid)).alias("_m"),
+    )
+    return with_mean.select(*TILE_KEY, F.transform("cells", lambda v: v - F.col("_m")).alias("cells"))
 
-def map_tiles(current: DataFrame, fn=tile_anomalies) -> DataFrame:
-    """Apply a caller's whole-tile function ``fn(cells Column) -> Column`` to every tile.
 
-    Functions written with Spark's array functions stay on the JVM; for NumPy code see
-    :func:`map_tiles_arrow`.
-    """
-    return current.select(*TILE_KEY, fn(F.col("cells")).alias("cells"))
+def map_tiles(current: DataFrame, fn=tile_anomalies) -> DataFrame:
+    """Apply a caller's whole-tile function ``fn(frame) -> frame`` (key columns plus new
+    ``cells``) to the current tiles. Functions written with Spark's array functions stay
+    on the JVM; for NumPy code see :func:`map_tiles_arrow`."""
+    return fn(current.select(*TILE_KEY, "cells"))
 
 
 def map_tiles_arrow(current: DataFrame, fn, out_schema: str | None = None) -> DataFrame:

@@ -181,3 +181,40 @@ def zonal_series_max(spark: SparkSession, data_dir: str) -> DataFrame:
 def zonal_series_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     current, masks, layers = _zone_values(spark, data_dir)
     return Z.zonal_series_mean(Z.zone_tile_values(current, masks), layers)
+
+
+# ---- regridding ---------------------------------------------------------------------
+
+def _resample(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
+    from gridfall.operators.resample import resample_layer
+
+    current, layers = current_tiles(spark, data_dir)
+    return resample_layer(T.data_cells(current, layers), layers, method)
+
+
+def resample_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _resample(spark, data_dir, "nearest")
+
+
+def resample_bilinear(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _resample(spark, data_dir, "bilinear")
+
+
+def resample_cubic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _resample(spark, data_dir, "cubic")
+
+
+def resample_cubic_spline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _resample(spark, data_dir, "cubic_spline")
+
+
+def resample_lanczos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _resample(spark, data_dir, "lanczos")
+
+
+def resample_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _resample(spark, data_dir, "average")
+
+
+def resample_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _resample(spark, data_dir, "mode")
