@@ -52,7 +52,9 @@ def read_multiband_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_band_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FS.read_band_files(band_files(spark, data_dir))
+    return FS.read_band_files(band_files(spark, data_dir)).select(
+        "scene_id", "band", "path", "crs", "xmin", "ymax", "cols", "rows", "cells"
+    )
 
 
 def set_nodata(spark: SparkSession, data_dir: str, nodata_value: float = -9999.9) -> DataFrame:
@@ -79,14 +81,14 @@ def quarantine_rain_files(spark: SparkSession, data_dir: str, out_dir: str | Non
 def stack_bands(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stacked scenes; scenes that lack a band or have unequal grids are written with the
     reason to ``<out_dir>/stack_quarantine``."""
-    bands = read_band_files(spark, data_dir)
+    bands = FS.read_band_files(band_files(spark, data_dir))
     out_dir = out_dir or shared_dir(spark, "imagery")
     I.stack_quarantine(bands).write.mode("overwrite").parquet(f"{out_dir}/stack_quarantine")
     return I.stack_bands(bands)
 
 
 def _stacked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.stack_bands(read_band_files(spark, data_dir))
+    return I.stack_bands(FS.read_band_files(band_files(spark, data_dir))).drop("cell_width", "cell_height")
 
 
 def mask_clouds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -206,7 +206,8 @@ BAND_FILE_PATTERN = r"^([A-Za-z0-9]+)_(B4|B5|BQA)\.TIF$"
 
 def read_band_files(files: DataFrame) -> DataFrame:
     """One decoded row per ``(scene_id, band)``; the latest file wins, then the smallest
-    path. B4 and B5 treat 0 as NoData (from their tags); BQA has none."""
+    path. B4 and B5 treat 0 as NoData (from their tags); BQA has none. Columns
+    ``scene_id, band, path, crs, xmin, ymax, cols, rows, cells, xmax, ymin``."""
     name = basename(F.col("path"))
     named = files.select(
         "path", "modificationTime", "content",
@@ -216,8 +217,8 @@ def read_band_files(files: DataFrame) -> DataFrame:
     rows = decode_scenes(named, keep=["path", "modificationTime", "scene_id", "band"]).where(F.col("error").isNull())
     best = rows.groupBy("scene_id", "band").agg(
         F.min_by(
-            F.struct("path", "crs", "xmin", "ymax", "cols", "rows", F.element_at("bands", 1).alias("cells")),
+            F.struct("path", "crs", "xmin", "ymax", "cols", "rows", "xmax", "ymin", F.element_at("bands", 1).alias("cells")),
             F.struct((-F.unix_micros("modificationTime")).alias("t"), F.col("path").alias("p")),
         ).alias("w")
     )
-    return best.select("scene_id", "band", "w.path", "w.crs", "w.xmin", "w.ymax", "w.cols", "w.rows", "w.cells")
+    return best.select("scene_id", "band", "w.path", "w.crs", "w.xmin", "w.ymax", "w.cols", "w.rows", "w.cells", "w.xmax", "w.ymin")
