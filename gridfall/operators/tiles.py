@@ -255,3 +255,24 @@ def cluster_by_zorder(current: DataFrame) -> DataFrame:
     """Current tile keys with their space-time Z key, in ascending key order."""
     keyed = current.select(*TILE_KEY, space_time_zkey(F.col("tile_col"), F.col("tile_row"), F.col("ts")).alias("zkey"))
     return keyed.orderBy("zkey", "layer", "zoom")
+
+
+def assemble_tiles(cells: DataFrame, keys: list[str], tiles: DataFrame) -> DataFrame:
+    """Dense ``keys + [cells]`` tiles from sparse ``keys + [idx, value]`` cells.
+
+    ``tiles`` (``keys + [tile_size]``) lists every tile to emit, valued or not. Each tile
+    gets one NULL filler per position; the group's entries are sorted by position with
+    real values ahead of fillers, and the first entry per position is kept. All of it is
+    array functions over one sorted list per tile, linear in the tile's cells.
+    """
+    t = F.col("tile_size")
+    fillers = tiles.select(
+        *keys, F.explode(F.sequence(F.lit(0), t * t - 1)).alias("idx"),
+        F.lit(1).alias("filler"), F.lit(None).cast("double").alias("value"),
+    )
+    valued = cells.select(*keys, F.col("idx").cast("int").alias("idx"), F.lit(0).alias("filler"), F.col("value").cast("double"))
+    grouped = fillers.unionByName(valued).groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("idx", "filler", "value"))).alias("e")
+    )
+    firsts = F.filter(F.col("e"), lambda s, k: (k == 0) | (F.col("e")[k - 1]["idx"] != s["idx"]))
+    return grouped.select(*keys, F.transform(firsts, lambda s: s["value"]).alias("cells"))

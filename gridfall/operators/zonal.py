@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridfall.functions.geo import month_start, year_bounds
 from gridfall.functions.joins import broadcast_if_small
-from gridfall.operators.tiles import LAYER_ID, layer_meta
+from gridfall.operators.tiles import LAYER_ID, assemble_tiles, layer_meta
 from gridfall.sources.zones import project_zones
 
 ZONE_ID = ["zone_id", "layer", "zoom"]
@@ -221,13 +221,9 @@ def composite_tiles(composite: DataFrame, layers: DataFrame) -> DataFrame:
         ((F.col("y") % t) * t + F.col("x") % t).cast("int").alias("i"),
         "value",
     )
-    grouped = keyed.groupBy("layer", "zoom", "month", "tile_col", "tile_row", "tile_size").agg(
-        F.map_from_entries(F.collect_list(F.struct("i", "value"))).alias("m")
-    )
-    return grouped.select(
-        "layer", "zoom", "month", "tile_col", "tile_row",
-        F.transform(F.sequence(F.lit(0), t * t - 1), lambda i: F.col("m")[i]).alias("cells"),
-    )
+    keys = ["layer", "zoom", "month", "tile_col", "tile_row"]
+    tiles = keyed.select(*keys, "tile_size").distinct()
+    return assemble_tiles(keyed.select(*keys, F.col("i").alias("idx"), "value"), keys, tiles)
 
 
 def zonal_series(zv: DataFrame, layers: DataFrame) -> DataFrame:

@@ -78,16 +78,17 @@ def encode_geotiffs(scenes: DataFrame, key_cols: list[str]) -> DataFrame:
     cw = F.col("cell_width") if "cell_width" in cols else (F.col("xmax") - F.col("xmin")) / F.col("cols")
     ch = F.col("cell_height") if "cell_height" in cols else (F.col("ymax") - F.col("ymin")) / F.col("rows")
     tags = F.col("tags") if "tags" in cols else F.create_map().cast("map<string,string>")
-    frame = scenes.select(
-        *key_cols, "crs", "xmin", "ymax", cw.alias("sx"), ch.alias("sy"), "cols", "rows", "cell_type",
-        "nodata", tags.alias("tags"), "bands",
-    )
+    # Encoder inputs under private names, so key columns may repeat any of them.
+    fields = {"crs": F.col("crs"), "xmin": F.col("xmin"), "ymax": F.col("ymax"), "sx": cw, "sy": ch,
+              "cols": F.col("cols"), "rows": F.col("rows"), "cell_type": F.col("cell_type"),
+              "nodata": F.col("nodata"), "tags": tags, "bands": F.col("bands")}
+    frame = scenes.select(*key_cols, *[c.alias(f"_{k}") for k, c in fields.items()])
     schema = frame.select(*key_cols).schema.add("tiff", "binary")
 
     def run(batches):
         for batch in batches:
-            d = {k: batch.column(k).to_pylist() for k in ("crs", "xmin", "ymax", "sx", "sy", "cols", "rows", "cell_type", "nodata", "tags")}
-            bands = batch.column("bands")
+            d = {k: batch.column(f"_{k}").to_pylist() for k in ("crs", "xmin", "ymax", "sx", "sy", "cols", "rows", "cell_type", "nodata", "tags")}
+            bands = batch.column("_bands")
             out = []
             for i in range(batch.num_rows):
                 arrs = [arrow.to_numpy_cells(b.values) for b in bands[i].values] if bands[i].is_valid else []
