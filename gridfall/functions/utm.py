@@ -1,0 +1,80 @@
+"""UTM (transverse Mercator on WGS84) to and from longitude/latitude as Column math.
+
+Series of Snyder, *Map Projections: A Working Manual* (USGS PP 1395, 1987), pp. 60-64,
+accurate to well under a metre inside a zone. Zones come from EPSG codes 326NN (north)
+and 327NN (south).
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+#: WGS84 semi-major axis (m) and flattening, UTM scale factor and false easting/northing.
+A = 6378137.0
+FLAT = 1 / 298.257223563
+K0 = 0.9996
+FALSE_EASTING = 500000.0
+FALSE_NORTHING_SOUTH = 10000000.0
+
+E2 = FLAT * (2 - FLAT)
+EP2 = E2 / (1 - E2)
+_M1 = 1 - E2 / 4 - 3 * E2**2 / 64 - 5 * E2**3 / 256
+_M2 = 3 * E2 / 8 + 3 * E2**2 / 32 + 45 * E2**3 / 1024
+_M3 = 15 * E2**2 / 256 + 45 * E2**3 / 1024
+_M4 = 35 * E2**3 / 3072
+_E1 = (1 - math.sqrt(1 - E2)) / (1 + math.sqrt(1 - E2))
+
+
+def zone_of(crs: Column) -> Column:
+    """UTM zone number of an ``EPSG:326NN``/``EPSG:327NN`` code, NULL for other codes."""
+    code = F.regexp_extract(crs, r"^EPSG:32([67])([0-9]{2})$", 2)
+    return F.when(code != "", code.cast("int"))
+
+
+def is_south(crs: Column) -> Column:
+    return F.regexp_extract(crs, r"^EPSG:32([67])[0-9]{2}$", 1) == "7"
+
+
+def central_meridian(zone: Column) -> Column:
+    return F.radians(zone * 6 - 183)
+
+
+def forward(lon: Column, lat: Column, zone: Column, south: Column) -> tuple[Column, Column]:
+    """(easting, northing) in metres of lon/lat degrees in the given zone."""
+    phi = F.radians(lat)
+    s, c, t = F.sin(phi), F.cos(phi), F.tan(phi)
+    n = F.lit(A) / F.sqrt(1 - E2 * s * s)
+    tt = t * t
+    cc = EP2 * c * c
+    a = c * (F.radians(lon) - central_meridian(zone))
+    m = A * (_M1 * phi - _M2 * F.sin(2 * phi) + _M3 * F.sin(4 * phi) - _M4 * F.sin(6 * phi))
+    east = K0 * n * (a + (1 - tt + cc) * a**3 / 6 + (5 - 18 * tt + tt * tt + 72 * cc - 58 * EP2) * a**5 / 120) + FALSE_EASTING
+    north = K0 * (m + n * t * (a * a / 2 + (5 - tt + 9 * cc + 4 * cc * cc) * a**4 / 24
+                               + (61 - 58 * tt + tt * tt + 600 * cc - 330 * EP2) * a**6 / 720))
+    return east, F.when(south, north + FALSE_NORTHING_SOUTH).otherwise(north)
+
+
+def inverse(east: Column, north: Column, zone: Column, south: Column) -> tuple[Column, Column]:
+    """(lon, lat) degrees of a UTM easting/northing in the given zone."""
+    m = F.when(south, north - FALSE_NORTHING_SOUTH).otherwise(north) / K0
+    mu = m / (A * _M1)
+    e1 = _E1
+    phi1 = (mu + (3 * e1 / 2 - 27 * e1**3 / 32) * F.sin(2 * mu) + (21 * e1**2 / 16 - 55 * e1**4 / 32) * F.sin(4 * mu)
+            + (151 * e1**3 / 96) * F.sin(6 * mu) + (1097 * e1**4 / 512) * F.sin(8 * mu))
+    s1, c1, t1 = F.sin(phi1), F.cos(phi1), F.tan(phi1)
+    cc1 = EP2 * c1 * c1
+    tt1 = t1 * t1
+    n1 = F.lit(A) / F.sqrt(1 - E2 * s1 * s1)
+    r1 = A * (1 - E2) / F.pow(1 - E2 * s1 * s1, 1.5)
+    d = (east - FALSE_EASTING) / (n1 * K0)
+    lat = phi1 - (n1 * t1 / r1) * (
+        d * d / 2 - (5 + 3 * tt1 + 10 * cc1 - 4 * cc1 * cc1 - 9 * EP2) * d**4 / 24
+        + (61 + 90 * tt1 + 298 * cc1 + 45 * tt1 * tt1 - 252 * EP2 - 3 * cc1 * cc1) * d**6 / 720
+    )
+    lon = central_meridian(zone) + (
+        d - (1 + 2 * tt1 + cc1) * d**3 / 6 + (5 - 2 * cc1 + 28 * tt1 - 3 * cc1 * cc1 + 8 * EP2 + 24 * tt1 * tt1) * d**5 / 120
+    ) / c1
+    return F.degrees(lon), F.degrees(lat)
