@@ -78,3 +78,47 @@ def inverse(east: Column, north: Column, zone: Column, south: Column) -> tuple[C
         d - (1 + 2 * tt1 + cc1) * d**3 / 6 + (5 - 2 * cc1 + 28 * tt1 - 3 * cc1 * cc1 + 8 * EP2 + 24 * tt1 * tt1) * d**5 / 120
     ) / c1
     return F.degrees(lon), F.degrees(lat)
+
+
+def forward_np(lon, lat, zone, south):
+    """NumPy twin of :func:`forward` for arrays of degrees (same series, same constants)."""
+    import numpy as np
+
+    phi = np.radians(lat)
+    s, c, t = np.sin(phi), np.cos(phi), np.tan(phi)
+    n = A / np.sqrt(1 - E2 * s * s)
+    tt = t * t
+    cc = EP2 * c * c
+    a = c * (np.radians(lon) - np.radians(zone * 6 - 183))
+    m = A * (_M1 * phi - _M2 * np.sin(2 * phi) + _M3 * np.sin(4 * phi) - _M4 * np.sin(6 * phi))
+    east = K0 * n * (a + (1 - tt + cc) * a**3 / 6 + (5 - 18 * tt + tt * tt + 72 * cc - 58 * EP2) * a**5 / 120) + FALSE_EASTING
+    north = K0 * (m + n * t * (a * a / 2 + (5 - tt + 9 * cc + 4 * cc * cc) * a**4 / 24
+                               + (61 - 58 * tt + tt * tt + 600 * cc - 330 * EP2) * a**6 / 720))
+    return east, np.where(south, north + FALSE_NORTHING_SOUTH, north)
+
+
+def with_inverse(frame, east: str, north: str, zone: str, south: str, lon: str = "lon", lat: str = "lat"):
+    """``frame`` plus ``lon``/``lat`` degrees of its easting/northing columns, computed in
+    stages (one ``select`` per intermediate) so that no intermediate is copied into the
+    expressions that use it several times."""
+    e, n, z = F.col(east), F.col(north), F.col(zone)
+    f = frame.select("*", (F.when(F.col(south), n - FALSE_NORTHING_SOUTH).otherwise(n) / K0 / (A * _M1)).alias("_mu"))
+    mu, e1 = F.col("_mu"), _E1
+    f = f.select("*", (mu + (3 * e1 / 2 - 27 * e1**3 / 32) * F.sin(2 * mu) + (21 * e1**2 / 16 - 55 * e1**4 / 32) * F.sin(4 * mu)
+                       + (151 * e1**3 / 96) * F.sin(6 * mu) + (1097 * e1**4 / 512) * F.sin(8 * mu)).alias("_p1"))
+    p1 = F.col("_p1")
+    f = f.select("*", F.sin(p1).alias("_s1"), F.cos(p1).alias("_c1"), F.tan(p1).alias("_t1"))
+    s1, c1, t1 = F.col("_s1"), F.col("_c1"), F.col("_t1")
+    f = f.select("*", (EP2 * c1 * c1).alias("_cc"), (t1 * t1).alias("_tt"), (F.lit(A) / F.sqrt(1 - E2 * s1 * s1)).alias("_n1"),
+                 (A * (1 - E2) / F.pow(1 - E2 * s1 * s1, 1.5)).alias("_r1"))
+    f = f.select("*", ((e - FALSE_EASTING) / (F.col("_n1") * K0)).alias("_d"))
+    d, cc, tt = F.col("_d"), F.col("_cc"), F.col("_tt")
+    lat_r = p1 - (F.col("_n1") * t1 / F.col("_r1")) * (
+        d * d / 2 - (5 + 3 * tt + 10 * cc - 4 * cc * cc - 9 * EP2) * d**4 / 24
+        + (61 + 90 * tt + 298 * cc + 45 * tt * tt - 252 * EP2 - 3 * cc * cc) * d**6 / 720
+    )
+    lon_r = central_meridian(z) + (
+        d - (1 + 2 * tt + cc) * d**3 / 6 + (5 - 2 * cc + 28 * tt - 3 * cc * cc + 8 * EP2 + 24 * tt * tt) * d**5 / 120
+    ) / c1
+    out = f.select("*", F.degrees(lon_r).alias(lon), F.degrees(lat_r).alias(lat))
+    return out.drop("_mu", "_p1", "_s1", "_c1", "_t1", "_cc", "_tt", "_n1", "_r1", "_d")
