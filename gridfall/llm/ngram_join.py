@@ -207,7 +207,8 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block_rows: i
         links = _link_across(large, links, percent, block_rows)
     groups = connected_components(links).withColumnRenamed("node", "linked")
     named = texts.join(groups, F.col("node") == F.col("linked"), "left").select("doc_id", "n_grams", F.coalesce("component", "node").alias("component"))
-    first = named.groupBy(F.col("component").alias("name")).agg(F.min("doc_id").alias("component_id"))
+    # Stored apart, so that the join below may split a component with very many texts.
+    first = stored(named.groupBy(F.col("component").alias("name")).agg(F.min("doc_id").alias("component_id")), "component-names")
     return named.join(first, F.col("component") == F.col("name")).select("doc_id", "n_grams", "component_id")
 
 
