@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridfall.functions.geo import mercator_x, mercator_y, month_start, usable_lonlat
-from gridfall.functions.joins import broadcast_if_small
 from gridfall.operators.tiles import LAYER_ID, layer_meta
 
 
@@ -56,7 +55,7 @@ def point_cells(points: DataFrame, layers: DataFrame) -> DataFrame:
 def where_contains(current: DataFrame, located: DataFrame) -> DataFrame:
     """Every (point, ts) for which a current tile holds the point's cell."""
     tiles = current.select("layer", "zoom", "ts", "tile_col", "tile_row")
-    pts = broadcast_if_small(located.select("point_id", "layer", "zoom", "tile_col", "tile_row"))
+    pts = located.select("point_id", "layer", "zoom", "tile_col", "tile_row")
     return tiles.join(pts, [*LAYER_ID, "tile_col", "tile_row"]).select(
         "point_id", "layer", "zoom", "ts", "tile_col", "tile_row"
     )
@@ -65,9 +64,8 @@ def where_contains(current: DataFrame, located: DataFrame) -> DataFrame:
 def sample_points(current: DataFrame, located: DataFrame) -> DataFrame:
     """``point_id, layer, zoom, ts, x, y, value``: the element under each point in every
     current tile that contains it (NULL where that day's cell is NoData)."""
-    pts = broadcast_if_small(located)
     joined = current.select("layer", "zoom", "ts", "tile_col", "tile_row", "cells").join(
-        pts, [*LAYER_ID, "tile_col", "tile_row"]
+        located, [*LAYER_ID, "tile_col", "tile_row"]
     )
     return joined.select(
         "point_id", "layer", "zoom", "ts", "x", "y", F.get(F.col("cells"), F.col("idx")).alias("value")

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridfall.functions.geo import day_index, month_start, space_time_zkey
-from gridfall.functions.joins import broadcast_if_small
 from gridfall.session import ship_package
 
 TILE_KEY = ["layer", "zoom", "ts", "tile_col", "tile_row"]
@@ -26,8 +25,8 @@ META_COLUMNS = [
 
 
 def layer_meta(layers: DataFrame) -> DataFrame:
-    """The layer attributes used by tile operators, ready to broadcast."""
-    return broadcast_if_small(layers.select(*META_COLUMNS))
+    """The layer attributes used by tile operators."""
+    return layers.select(*META_COLUMNS)
 
 
 def classify_tile_log(tiles: DataFrame, layers: DataFrame) -> DataFrame:
@@ -58,17 +57,19 @@ def normalize_nodata(cells: Column, nodata: Column) -> Column:
 def resolve_latest(valid_rows: DataFrame) -> DataFrame:
     """Keep the latest write of each tile key; drop keys whose latest writes disagree.
 
-    One hash-partitioned aggregation: ``max(struct(written_at, cells))`` is the latest
-    write with the greatest cells, ``min(struct(-written_at, cells))`` the latest write
-    with the least cells. They agree exactly when all rows written last are identical, so
-    exact repeats count once and conflicting ties drop the key.
+    One hash-partitioned aggregation that carries the cells once. Ties are judged by a
+    64-bit hash of the cells and of where they are NULL: the latest writes' largest and
+    smallest hash agree when those rows are identical, so exact repeats count once and
+    conflicting ties drop the key.
     """
+    digest = F.xxhash64("cells", F.transform("cells", lambda v: v.isNull())).alias("h")
     neg_time = (-F.unix_micros(F.col("written_at"))).alias("t")
     agg = valid_rows.groupBy(*TILE_KEY).agg(
         F.max(F.struct(F.col("written_at").alias("t"), F.col("cells").alias("c"))).alias("hi"),
-        F.min(F.struct(neg_time, F.col("cells").alias("c"))).alias("lo"),
+        F.max(F.struct(F.col("written_at").alias("t"), digest)).alias("most"),
+        F.min(F.struct(neg_time, digest)).alias("least"),
     )
-    return agg.where(F.col("hi.c").eqNullSafe(F.col("lo.c"))).select(
+    return agg.where(F.col("most.h") == F.col("least.h")).select(
         *TILE_KEY, F.col("hi.c").alias("cells"), F.col("hi.t").alias("written_at")
     )
 

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridfall.functions.geo import month_start, year_bounds
-from gridfall.functions.joins import broadcast_if_small
 from gridfall.operators.tiles import LAYER_ID, assemble_tiles, layer_meta
 from gridfall.sources.zones import project_zones
 
@@ -185,7 +184,7 @@ def where_intersects(current: DataFrame, zones: DataFrame, parsed: DataFrame, la
         *ZONE_ID, F.explode(F.sequence(F.col("c0").cast("int"), F.col("c1").cast("int"))).alias("tile_col"), "r0", "r1",
     ).select(*ZONE_ID, "tile_col", F.explode(F.sequence(F.col("r0").cast("int"), F.col("r1").cast("int"))).alias("tile_row"))
     tiles = current.select("layer", "zoom", "ts", "tile_col", "tile_row")
-    return tiles.join(broadcast_if_small(keys), [*LAYER_ID, "tile_col", "tile_row"]).select(
+    return tiles.join(keys, [*LAYER_ID, "tile_col", "tile_row"]).select(
         *ZONE_ID, "ts", "tile_col", "tile_row"
     )
 

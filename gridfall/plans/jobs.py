@@ -26,7 +26,7 @@ from gridfall.operators import layout as L
 from gridfall.operators import tiles as T
 from gridfall.operators import warp as W
 from gridfall.plans.file_queries import MERCATOR_PREFIX, RAW_PREFIX, band_files, rain_files
-from gridfall.session import shared_dir
+from gridfall.session import job_dir, shared_dir
 from gridfall.sources import files as FS
 from gridfall.sources import sinks
 
@@ -67,7 +67,8 @@ def write_run_layers(tiles: DataFrame, layout: DataFrame, out: str) -> None:
     )
     (keyed.repartitionByRange("run", "year", "zkey").sortWithinPartitions("run", "year", "zkey").drop("zkey")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run", "year").parquet(f"{out}/tiles"))
-    bounds = tiles.groupBy("run").agg(
+    stored = tiles.sparkSession.read.schema("ts timestamp_ntz, tile_col int, tile_row int, run string, year int").parquet(f"{out}/tiles")
+    bounds = stored.groupBy("run").agg(
         F.count(F.lit(1)).alias("n_tiles"), F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts"),
         F.min("tile_col").alias("col_min"), F.max("tile_col").alias("col_max"),
         F.min("tile_row").alias("row_min"), F.max("tile_row").alias("row_max"),
@@ -81,7 +82,7 @@ def ingest_rain_layer(spark: SparkSession, data_dir: str, mode: str = "local", o
     conversion, then tiles and attributes written per run; returns the stored tiles."""
     if mode not in INGEST_MODES:
         raise ValueError(f"mode must be one of {sorted(INGEST_MODES)}")
-    out = _out(spark, "ingest", out_dir)
+    out = out_dir or job_dir(spark, f"ingest-{mode}", data_dir)
     files = rain_files(spark, data_dir)
     status = FS.quarantine_status(FS.under_prefix(files, MERCATOR_PREFIX))
     status.where(F.col("status") != "ok").join(files.select("path", "content"), "path").write.mode("overwrite").parquet(
@@ -100,7 +101,7 @@ def ingest_rain_layer(spark: SparkSession, data_dir: str, mode: str = "local", o
 def landsat_mask_ndvi(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per stacked scene: counts, mean NDVI, and the paths of its masked two-band GeoTIFF
     and NDVI PNG. Scenes that do not stack are quarantined with the reason."""
-    out = _out(spark, "landsat", out_dir)
+    out = out_dir or job_dir(spark, "landsat", data_dir)
     bands = FS.read_band_files(band_files(spark, data_dir))
     I.stack_quarantine(bands).write.mode("overwrite").parquet(f"{out}/quarantine")
     stacked = I.stack_bands(bands)

@@ -107,6 +107,23 @@ def point_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.point_series(sample_points(spark, data_dir))
 
 
+def point_series_for_range(
+    spark: SparkSession, data_dir: str,
+    t0: str = "2012-01-01 00:00:00", t1: str = "2012-12-31 23:59:59.999999", point_id: int | None = None,
+) -> DataFrame:
+    """Daily series of one point, or of all, from ``t0`` to ``t1`` (both inclusive).
+
+    Tile writes of other days are left out before rewrites are resolved, so the scan and
+    the merge see only the range."""
+    layers = tables.load(spark, data_dir, "layers")
+    inside = F.col("ts").between(F.lit(t0).cast("timestamp_ntz"), F.lit(t1).cast("timestamp_ntz"))
+    current = T.merge_tile_rewrites(tables.load(spark, data_dir, "rain_tiles").where(inside), layers)
+    points = tables.load(spark, data_dir, "points")
+    if point_id is not None:
+        points = points.where(F.col("point_id") == point_id)
+    return P.point_series(P.sample_points(current, P.point_cells(points, layers)))
+
+
 def point_monthly_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.point_monthly_max(sample_points(spark, data_dir))
 

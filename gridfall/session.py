@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import weakref
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +50,12 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "gridfall", *parts]) if parts else root + "/gridfall"
 
 
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder of a job's results over one catalog folder: the same on every run, so a
+    rerun replaces what the last one wrote."""
+    return shared_dir(spark, f"{job}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}")
+
+
 def local_path(uri: str) -> str:
     """Strip a ``file:`` scheme so that Python code on an executor can open the path."""
     if uri.startswith("file://"):
@@ -61,7 +69,8 @@ def ensure_dir(path: str) -> None:
     os.makedirs(local_path(path), exist_ok=True)
 
 
-_SHIPPED: set[int] = set()
+#: Contexts that have the package already.
+_SHIPPED: weakref.WeakSet = weakref.WeakSet()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -74,7 +83,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     zdir = tempfile.mkdtemp(prefix="gridfall-pkg-")
@@ -86,4 +95,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(root, n)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zpath)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc)

@@ -43,7 +43,7 @@ def _update(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, lay
      .partitionBy("month", "batch").parquet(log_dir))
     touched = stamped.select("layer", "zoom", "month").distinct()
     log = spark.read.schema(log_schema.add("month", "date").add("batch", "long")).parquet(log_dir)
-    affected = log.join(F.broadcast(touched), ["layer", "zoom", "month"], "left_semi").drop("month", "batch")
+    affected = log.join(touched, ["layer", "zoom", "month"], "left_semi").drop("month", "batch")
     current = T.merge_tile_rewrites(affected, layers)
     series = Z.zonal_series(Z.zone_tile_values(current, masks), layers)
     (series.select("zone_id", "n_cells", "mean_value", "layer", "zoom", "month")
