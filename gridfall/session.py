@@ -37,11 +37,12 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint directory.
 
     Jobs that write files (layers, quarantines, GeoTIFFs) default to this place, so
-    every executor sees the same storage. The directory comes from
-    ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``); a session without
-    one must pass explicit output folders.
+    every executor sees the same storage. The directory is ``spark.checkpoint.dir``, which
+    stays the same between sessions, or else the one given to
+    ``SparkContext.setCheckpointDir``; a session without one must pass explicit output
+    folders.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared output folder: set spark.checkpoint.dir or pass an explicit out_dir"
