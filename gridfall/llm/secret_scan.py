@@ -106,7 +106,7 @@ def spans_of(text: Column, rule: Rule, number: int) -> Column:
     """Where ``rule`` matches: array of (start, number, end, kind), from left to right."""
     found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("before"), found.alias("match"), F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("part"))
-    none = f"array<struct<start: bigint, number: int, end: bigint, kind: string>>"
+    none = "array<struct<start: bigint, number: int, end: bigint, kind: string>>"
 
     def step(acc: Column, x: Column) -> Column:
         start = acc["at"] + F.length(x["before"])
