@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
+#: Cells that one outgoing record batch holds before the next one starts (8 bytes each).
+BATCH_CELLS = 4_000_000
+
 
 def cells_array(arrays: list) -> pa.Array:
     """``list<double>`` column from float64 arrays (NaN -> NULL); ``None`` gives a NULL row."""
@@ -46,8 +51,34 @@ def tags_array(tag_dicts: list) -> pa.Array:
     )
 
 
-def to_numpy_cells(values) -> np.ndarray:
-    """A ``list<double>`` Arrow scalar or Python list as float64 with NaN for NULL."""
-    if isinstance(values, pa.Array):
-        return values.to_numpy(zero_copy_only=False).astype("float64")
-    return np.array([np.nan if v is None else v for v in values], dtype="float64")
+def numpy_rows(column: pa.ListArray) -> list[np.ndarray]:
+    """Each row of a ``list<double>`` column as float64, NaN for NULL; a NULL row is empty."""
+    flat = column.values.to_numpy(zero_copy_only=False).astype("float64", copy=False)
+    offsets = column.offsets.to_numpy()
+    return [flat[a:b] for a, b in zip(offsets, offsets[1:])]
+
+
+def row_batches(batch: pa.RecordBatch, keep: list[str], names: list[str], rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    """Record batches of new rows, each from one row of ``batch``.
+
+    ``rows`` yields ``(row number, *integers, cells)``. The result has the columns ``keep``
+    of that row, the integers and the cells under ``names``. Memory stays bounded: a batch
+    is sent off once it holds :data:`BATCH_CELLS` cells.
+    """
+    def build(pending: list[tuple]) -> pa.RecordBatch:
+        source, *integers, cells = zip(*pending)
+        return pa.RecordBatch.from_arrays(
+            [batch.column(k).take(pa.array(source)) for k in keep]
+            + [pa.array(i, pa.int32()) for i in integers] + [cells_array(list(cells))],
+            names=keep + names,
+        )
+
+    pending, size = [], 0
+    for row in rows:
+        pending.append(row)
+        size += len(row[-1])
+        if size >= BATCH_CELLS:
+            yield build(pending)
+            pending, size = [], 0
+    if pending:
+        yield build(pending)

@@ -1,131 +1,116 @@
-"""Regridding between axis-aligned grids by nearest, kernel, average and mode sampling.
+"""Regridding a tiled layer onto a coarser or finer grid with the same north-west corner.
 
-A target cell (X, Y) maps to continuous source coordinates ``u = a*X + b`` and
-``v = c*Y + d`` (in source cells from the source grid's north-west corner, centre of
-source cell i at i + 0.5). Instead of gathering taps per target cell, each *valid*
-source cell is scattered to the few target cells whose tap window holds it, with its
-kernel weight, and a grouped sum finishes the job:
-
-    value = sum(w * v) / sum(w)   over valid taps (NoData taps drop out by construction)
-
-The scatter runs inside the scan stage and the hash aggregation combines taps map-side,
-so the shuffle carries one partial sum per target cell and task, not one row per tap.
-A target is NULL (no row) when its nearest source cell is NoData or outside.
+Each source tile sends every new tile the rectangle of cells that its samples can reach:
+the tile's own area and a few cells around it. One shuffle brings these rectangles
+together, at most a handful for each new tile, and the sampling itself runs on arrays
+(:mod:`gridfall.functions.sampling`). No row stands for a single cell or tap.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Tap offsets (relative to floor(s)) and kernel of each interpolating method.
-KERNEL_TAPS = {"bilinear": (0, 1), "cubic": (-1, 2), "cubic_spline": (-1, 2), "lanczos": (-2, 3)}
-METHODS = ("nearest", "bilinear", "cubic", "cubic_spline", "lanczos", "average", "mode")
-
-
-def kernel(method: str, d: Column) -> Column:
-    """Kernel weight at signed distance ``d`` (in source cells)."""
-    ad = F.abs(d)
-    if method == "bilinear":
-        return F.greatest(F.lit(1.0) - ad, F.lit(0.0))
-    if method == "cubic":  # Keys (1981), a = -0.5
-        a = -0.5
-        return (
-            F.when(ad <= 1, (a + 2) * ad ** 3 - (a + 3) * ad ** 2 + 1)
-            .when(ad < 2, a * ad ** 3 - 5 * a * ad ** 2 + 8 * a * ad - 4 * a)
-            .otherwise(F.lit(0.0))
-        )
-    if method == "cubic_spline":
-        return (
-            F.when(ad < 1, F.lit(2.0 / 3.0) - ad ** 2 + ad ** 3 / 2)
-            .when(ad < 2, (F.lit(2.0) - ad) ** 3 / 6)
-            .otherwise(F.lit(0.0))
-        )
-    if method == "lanczos":  # three lobes
-        pz = F.lit(math.pi) * d
-        return (
-            F.when(ad == 0, F.lit(1.0))
-            .when(ad < 3, (F.sin(pz) / pz) * (F.sin(pz / 3) / (pz / 3)))
-            .otherwise(F.lit(0.0))
-        )
-    raise ValueError(f"unknown kernel {method!r}")
+from gridfall.functions import arrow, sampling
+from gridfall.operators.tiles import LAYER_ID, TILE_KEY, data_cells, layer_meta
+from gridfall.session import ship_package
 
 
-def _targets(i: Column, a: Column, b: Column, lo: int, hi: int, n_target: Column) -> Column:
-    """Target indexes X (0 <= X < n_target) with floor(a*X + b - 0.5) in [i - hi, i - lo]."""
-    first = F.floor((i - hi - b + 0.5) / a) - 1
-    last = F.ceil((i - lo + 1 - b + 0.5) / a) + 1
-    seq = F.sequence(F.greatest(first, F.lit(0)), F.least(last, n_target - 1))
-    return F.filter(
-        F.when(first <= last, seq).otherwise(F.array().cast("array<bigint>")),
-        lambda X: F.floor(a * X + b - 0.5).between(i - hi, i - lo),
-    )
+def coarser_layers(layers: DataFrame, factor: float = 1.5) -> DataFrame:
+    """The layers' attributes after regridding: cells ``factor`` times as wide and high, and
+    just enough tiles for the new grid."""
+    def tiles(count: str):
+        return F.ceil(F.ceil(F.col(count) * F.col("tile_size") / F.lit(factor)) / F.col("tile_size")).cast("int")
 
+    return layers.withColumns({
+        "cell_width": F.col("cell_width") * factor, "cell_height": F.col("cell_height") * factor,
+        "layout_cols": tiles("layout_cols"), "layout_rows": tiles("layout_rows"),
+        "cell_type": F.lit("float64"), "nodata": F.lit(None).cast("double"),
+    })
 
-def _nearest_targets(i: Column, a: Column, b: Column, n_target: Column) -> Column:
-    """Target indexes whose nearest source index floor(a*X + b) is ``i``."""
-    first = F.greatest(F.floor((i - b) / a) - 1, F.lit(0))
-    last = F.least(F.ceil((i + 1 - b) / a) + 1, n_target - 1)
-    return F.filter(F.sequence(first, last), lambda X: F.floor(a * X + b) == i)
-
-
-def scatter(
-    cells: DataFrame, keys: list[str], method: str,
-    ax: Column, bx: Column, ay: Column, by: Column, tcols: Column, trows: Column,
-) -> DataFrame:
-    """Resample valid source cells ``keys + [i, j, value]`` onto a target grid.
-
-    ``ax, bx, ay, by`` (per-row Columns) give u = ax*X + bx, v = ay*Y + by; ``tcols`` and
-    ``trows`` bound the target. Returns ``keys + [X, Y, value]`` with one row per target
-    cell that has a value.
-    """
-    i, j, v = F.col("i"), F.col("j"), F.col("value")
-    base = cells.select(*keys, "i", "j", "value", ax.alias("_ax"), bx.alias("_bx"), ay.alias("_ay"),
-                        by.alias("_by"), tcols.alias("_tc"), trows.alias("_tr"))
-    a_x, b_x, a_y, b_y = F.col("_ax"), F.col("_bx"), F.col("_ay"), F.col("_by")
-    if method == "nearest":
-        xs = base.select("*", F.explode(_nearest_targets(i, a_x, b_x, F.col("_tc"))).alias("X"))
-        ys = xs.select("*", F.explode(_nearest_targets(j, a_y, b_y, F.col("_tr"))).alias("Y"))
-        return ys.select(*keys, F.col("X").cast("long").alias("x"), F.col("Y").cast("long").alias("y"), "value")
-    if method in ("average", "mode"):
-        # Members: source cells whose centre lies in the target cell. At a shrink factor
-        # every target cell inside the source has members, and an edge cell whose members
-        # all lie outside also has its nearest cell outside, so no nearest fallback is needed.
-        X = F.floor((i + 0.5 - b_x + 0.5 * a_x) / a_x)
-        Y = F.floor((j + 0.5 - b_y + 0.5 * a_y) / a_y)
-        members = base.select(*keys, X.alias("x"), Y.alias("y"), "value", "_tc", "_tr").where(
-            (F.col("x") >= 0) & (F.col("x") < F.col("_tc")) & (F.col("y") >= 0) & (F.col("y") < F.col("_tr"))
-        )
-        agg = F.avg("value") if method == "average" else F.mode("value", deterministic=True)
-        return members.groupBy(*keys, "x", "y").agg(agg.alias("value"))
-    lo, hi = KERNEL_TAPS[method]
-    xs = base.select("*", F.explode(_targets(i, a_x, b_x, lo, hi, F.col("_tc"))).alias("X"))
-    ys = xs.select("*", F.explode(_targets(j, a_y, b_y, lo, hi, F.col("_tr"))).alias("Y"))
-    s = a_x * F.col("X") + b_x - 0.5
-    t = a_y * F.col("Y") + b_y - 0.5
-    w = kernel(method, s - i) * kernel(method, t - j)
-    nearest = (F.floor(a_x * F.col("X") + b_x) == i) & (F.floor(a_y * F.col("Y") + b_y) == j)
-    taps = ys.select(*keys, F.col("X").cast("long").alias("x"), F.col("Y").cast("long").alias("y"),
-                     w.alias("w"), (w * v).alias("wv"), nearest.cast("int").alias("near"))
-    agg = taps.groupBy(*keys, "x", "y").agg(F.sum("wv").alias("swv"), F.sum("w").alias("sw"), F.max("near").alias("near"))
-    value = F.when((F.col("near") == 1) & (F.col("sw") != 0), F.col("swv") / F.col("sw"))
-    return agg.select(*keys, "x", "y", value.alias("value")).where(F.col("value").isNotNull())
-
-
-def resample_layer(cells: DataFrame, layers: DataFrame, method: str, factor: float = 1.5) -> DataFrame:
-    """Regrid the valid cells of each layer id and day onto a grid ``factor`` times
-    coarser on the same north-west corner: ``layer, zoom, ts, x, y, value``."""
-    from gridfall.operators.tiles import LAYER_ID, layer_meta
 
+def _pieces(current: DataFrame, layers: DataFrame, factor: float, reach: int) -> DataFrame:
+    """The rectangles of source cells that each new tile needs, one row for each."""
+    size = F.col("tile_size")
     meta = layer_meta(layers).select(
-        "layer", "zoom",
-        F.ceil(F.col("layout_cols") * F.col("tile_size") / F.lit(factor)).alias("_tcols"),
-        F.ceil(F.col("layout_rows") * F.col("tile_size") / F.lit(factor)).alias("_trows"),
+        *LAYER_ID, "tile_size",
+        *[F.ceil(F.col(f"layout_{axis}") * size / F.lit(factor)).alias(f"grid_{axis}") for axis in ("cols", "rows")],
     )
-    src = cells.join(meta, LAYER_ID).select(
-        "layer", "zoom", "ts", F.col("x").alias("i"), F.col("y").alias("j"), "value", "_tcols", "_trows"
+    pieces = current.select(*TILE_KEY, "cells").join(meta, LAYER_ID)
+    step = size * F.lit(factor)
+    for axis in ("col", "row"):
+        first = F.col(f"tile_{axis}").cast("long") * size
+        targets = F.sequence(
+            F.greatest(F.floor((first - reach) / step) - 1, F.lit(0)),
+            F.least(F.floor((first + size + reach) / step), F.floor((F.col(f"grid_{axis}s") - 1) / size)),
+        )
+        pieces = pieces.select("*", F.explode(targets).alias(f"new_{axis}"))
+        start, end = F.floor(F.col(f"new_{axis}") * step) - reach, F.ceil((F.col(f"new_{axis}") + 1) * step) + reach
+        pieces = pieces.withColumns({
+            f"{axis}_from": F.greatest(first, start), f"{axis}_to": F.least(first + size, end),
+        }).where(F.col(f"{axis}_from") < F.col(f"{axis}_to"))
+    width = (F.col("col_to") - F.col("col_from")).cast("int")
+    left = (F.col("col_from") - F.col("tile_col") * size).cast("int")
+    rows = F.sequence(F.col("row_from") - F.col("tile_row") * size, F.col("row_to") - F.col("tile_row") * size - 1)
+    part = F.flatten(F.transform(rows, lambda r: F.slice("cells", (r * size).cast("int") + left + 1, width)))
+    # The part comes first: beside an output of the same name, its lambda would read the new tile_col.
+    return pieces.withColumns({"part": part, "width": width}).select(
+        *LAYER_ID, "ts", F.col("new_col").cast("int").alias("tile_col"), F.col("new_row").cast("int").alias("tile_row"),
+        "tile_size", "grid_cols", "grid_rows", "col_from", "row_from", "width", "part",
     )
-    f = F.lit(float(factor))
-    return scatter(src, ["layer", "zoom", "ts"], method, f, f * 0.5, f, f * 0.5, F.col("_tcols"), F.col("_trows"))
+
+
+def _sampler(method: str, factor: float, reach: int):
+    def new_tile(col: int, row: int, size: int, grid_cols: int, grid_rows: int, parts) -> np.ndarray:
+        step = size * factor
+        x0, y0 = int(np.floor(col * step)) - reach, int(np.floor(row * step)) - reach
+        side = int(np.ceil(step)) + 2 * reach + 1
+        window = np.full((side, side), np.nan)
+        for x, y, width, cells in parts:
+            block = cells.reshape(-1, width)
+            window[y - y0 : y - y0 + len(block), x - x0 : x - x0 + width] = block
+        X, Y = col * size + np.arange(size), row * size + np.arange(size)
+        u, v = (X + 0.5) * factor - x0, (Y + 0.5) * factor - y0
+        values = sampling.sample(window, u[None, :], v[:, None], method, factor, factor)
+        values[Y >= grid_rows] = np.nan
+        values[:, X >= grid_cols] = np.nan
+        return values.ravel()
+
+    def run(batches):
+        for batch in batches:
+            parts = batch.column("parts")
+            fields = [parts.values.field(k).to_numpy() for k in ("col_from", "row_from", "width")]
+            blocks = arrow.numpy_rows(parts.values.field("part"))
+            offsets = parts.offsets.to_numpy()
+            keys = zip(*[batch.column(k).to_pylist() for k in ("tile_col", "tile_row", "tile_size", "grid_cols", "grid_rows")])
+
+            def rows():
+                for n, key in enumerate(keys):
+                    span = range(offsets[n], offsets[n + 1])
+                    cells = new_tile(*key, [(*(f[i] for f in fields), blocks[i]) for i in span])
+                    if not np.isnan(cells).all():
+                        yield n, cells
+
+            yield from arrow.row_batches(batch, TILE_KEY, ["cells"], rows())
+
+    return run
+
+
+def resample_tiles(current: DataFrame, layers: DataFrame, method: str = "bilinear", factor: float = 1.5) -> DataFrame:
+    """The current tiles regridded to cells ``factor`` times as wide and high, as tiles of the
+    layout that :func:`coarser_layers` gives. Tiles without any value are left out."""
+    if method not in sampling.METHODS:
+        raise ValueError(f"unknown sampling method {method!r}; expected one of {sampling.METHODS}")
+    ship_package(current.sparkSession)
+    reach = sampling.halo(method)
+    grouped = _pieces(current, layers, factor, reach).groupBy(*TILE_KEY, "tile_size", "grid_cols", "grid_rows").agg(
+        F.collect_list(F.struct("col_from", "row_from", "width", "part")).alias("parts")
+    )
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in current.select(*TILE_KEY, "cells").schema)
+    return grouped.mapInArrow(_sampler(method, factor, reach), schema)
+
+
+def resample_layer(current: DataFrame, layers: DataFrame, method: str, factor: float = 1.5) -> DataFrame:
+    """The regridded layer by cell: ``layer, zoom, ts, x, y, value`` where there is a value."""
+    return data_cells(resample_tiles(current, layers, method, factor), layers)

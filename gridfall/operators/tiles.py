@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridfall.functions import arrow
 from gridfall.functions.geo import day_index, month_start, space_time_zkey
 from gridfall.session import ship_package
 
@@ -200,29 +201,19 @@ def map_tiles(current: DataFrame, fn=tile_anomalies) -> DataFrame:
     return fn(current.select(*TILE_KEY, "cells"))
 
 
-def map_tiles_arrow(current: DataFrame, fn, out_schema: str | None = None) -> DataFrame:
+def map_tiles_arrow(current: DataFrame, fn) -> DataFrame:
     """Run ``fn(key: dict, cells: numpy.ndarray) -> numpy.ndarray`` over tiles in Arrow
     batches on the executors (NaN in the array stands for NoData)."""
-    import numpy as np
-    import pyarrow as pa
-
     ship_package(current.sparkSession)
     frame = current.select(*TILE_KEY, "cells")
-    schema = out_schema or frame.schema
 
     def run(batches):
         for batch in batches:
-            cols = batch.to_pydict()
-            out = []
-            for i in range(batch.num_rows):
-                key = {k: cols[k][i] for k in TILE_KEY}
-                arr = np.array([np.nan if v is None else v for v in cols["cells"][i]], dtype="float64")
-                res = np.asarray(fn(key, arr), dtype="float64")
-                out.append([None if np.isnan(v) else float(v) for v in res])
-            cols["cells"] = out
-            yield pa.RecordBatch.from_pydict(cols, schema=batch.schema)
-
-    return frame.mapInArrow(run, schema)
+            keys = batch.select(TILE_KEY).to_pylist()
+            tiles = arrow.numpy_rows(batch.column("cells"))
+            yield from arrow.row_batches(batch, TILE_KEY, ["cells"], ((n, fn(keys[n], cells)) for n, cells in enumerate(tiles)))
+
+    return frame.mapInArrow(run, frame.schema)
 
 
 def where_between(current: DataFrame, t0: str, t1: str) -> DataFrame:

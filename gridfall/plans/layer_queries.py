@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridfall import tables
 from gridfall.operators import points as P
+from gridfall.operators import resample as R
 from gridfall.operators import stats as S
 from gridfall.operators import tiles as T
 from gridfall.operators import zonal as Z
@@ -203,10 +204,8 @@ def zonal_series_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- regridding ---------------------------------------------------------------------
 
 def _resample(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    from gridfall.operators.resample import resample_layer
-
     current, layers = current_tiles(spark, data_dir)
-    return resample_layer(T.data_cells(current, layers), layers, method)
+    return R.resample_layer(current, layers, method)
 
 
 def resample_nearest(spark: SparkSession, data_dir: str) -> DataFrame:

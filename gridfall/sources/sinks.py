@@ -91,7 +91,7 @@ def encode_geotiffs(scenes: DataFrame, key_cols: list[str]) -> DataFrame:
             bands = batch.column("_bands")
             out = []
             for i in range(batch.num_rows):
-                arrs = [arrow.to_numpy_cells(b.values) for b in bands[i].values] if bands[i].is_valid else []
+                arrs = arrow.numpy_rows(bands[i].values) if bands[i].is_valid else []
                 r = tiff.Raster(
                     cols=d["cols"][i], rows=d["rows"][i], bands=arrs, cell_type=d["cell_type"][i] or "float64",
                     crs=d["crs"][i], xmin=d["xmin"][i], ymax=d["ymax"][i], scale_x=d["sx"][i], scale_y=d["sy"][i],

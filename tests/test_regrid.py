@@ -1,4 +1,4 @@
-"""Regridding by scatter-and-sum checked against a brute-force gather in NumPy.
+"""Regridding of whole tiles checked against a brute-force gather in NumPy.
 
 The source grid is a small made-up 9x7 raster with NoData holes, a repeated value
 (for the mode) and a NoData corner, resampled onto a 1.5x coarser grid.
@@ -6,12 +6,13 @@ The source grid is a small made-up 9x7 raster with NoData holes, a repeated valu
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
 import pytest
 
-from gridfall.operators.resample import scatter
+from gridfall.operators.resample import resample_layer
 
 COLS, ROWS, FACTOR = 9, 7, 1.5
 TCOLS, TROWS = math.ceil(COLS / FACTOR), math.ceil(ROWS / FACTOR)
@@ -89,18 +90,26 @@ def _brute(g: np.ndarray, method: str) -> dict:
     return out
 
 
+@pytest.mark.parametrize("side", [2, 4, 16])
 @pytest.mark.parametrize("method", ["nearest", "bilinear", "cubic", "cubic_spline", "lanczos", "average", "mode"])
-def test_scatter_matches_gather(spark, method):
+def test_tiles_match_gather(spark, method, side):
+    """Whatever the tile size, also where taps lie in neighbouring tiles."""
     g = _grid()
-    rows = [("k", i, j, None if np.isnan(g[j, i]) else float(g[j, i])) for j in range(ROWS) for i in range(COLS)]
-    cells = spark.createDataFrame(rows, "key string, i int, j int, value double").where("value IS NOT NULL")
-    from pyspark.sql import functions as F
-
-    f = F.lit(FACTOR)
-    got = {
-        (r["x"], r["y"]): r["value"]
-        for r in scatter(cells, ["key"], method, f, f * 0.5, f, f * 0.5, F.lit(TCOLS), F.lit(TROWS)).collect()
-    }
+    across, down = math.ceil(COLS / side), math.ceil(ROWS / side)
+    padded = np.full((down * side, across * side), np.nan)
+    padded[:ROWS, :COLS] = g
+    day = dt.datetime(2012, 1, 1, 12)
+    tiles = [
+        ("a", 0, day, c, r, [None if np.isnan(v) else float(v) for v in padded[r * side:(r + 1) * side, c * side:(c + 1) * side].ravel()])
+        for r in range(down) for c in range(across)
+    ]
+    current = spark.createDataFrame(tiles, "layer string, zoom int, ts timestamp_ntz, tile_col int, tile_row int, cells array<double>")
+    layers = spark.createDataFrame(
+        [("a", 0, "EPSG:3857", "float64", None, 0.0, 0.0, 1.0, 1.0, side, across, down)],
+        "layer string, zoom int, crs string, cell_type string, nodata double, x0 double, y0 double, cell_width double, "
+        "cell_height double, tile_size int, layout_cols int, layout_rows int",
+    )
+    got = {(r["x"], r["y"]): r["value"] for r in resample_layer(current, layers, method, FACTOR).collect()}
     want = _brute(g, method)
     assert set(got) == set(want)
     for k, v in want.items():
