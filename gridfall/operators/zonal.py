@@ -225,15 +225,19 @@ def composite_tiles(composite: DataFrame, layers: DataFrame) -> DataFrame:
     return assemble_tiles(keyed.select(*keys, F.col("i").alias("idx"), "value"), keys, tiles)
 
 
-def zonal_series(zv: DataFrame, layers: DataFrame) -> DataFrame:
-    """Per zone and month: count, max and mean of the per-cell monthly means of the
-    zone's cells (composites first, then the zone)."""
+def _zone_months(zv: DataFrame) -> DataFrame:
+    """The monthly mean ``c`` of every cell of every zone."""
     cells = zv.select(
         *ZONE_ID, month_start(F.col("ts")).alias("month"), "tile_col", "tile_row",
         F.inline(F.arrays_zip(F.col("idx").alias("i"), F.col("vals").alias("v"))),
     )
-    per_cell = cells.groupBy(*ZONE_ID, "month", "tile_col", "tile_row", "i").agg(F.avg("v").alias("c"))
-    return per_cell.groupBy(*ZONE_ID, "month").agg(
+    return cells.groupBy(*ZONE_ID, "month", "tile_col", "tile_row", "i").agg(F.avg("v").alias("c"))
+
+
+def zonal_series(zv: DataFrame, layers: DataFrame) -> DataFrame:
+    """Per zone and month: count, max and mean of the per-cell monthly means of the
+    zone's cells (composites first, then the zone)."""
+    return _zone_months(zv).groupBy(*ZONE_ID, "month").agg(
         F.count("c").alias("n_cells"), F.max("c").alias("max_value"), F.avg("c").alias("mean_value")
     )
 
@@ -244,3 +248,23 @@ def zonal_series_max(zv: DataFrame, layers: DataFrame) -> DataFrame:
 
 def zonal_series_mean(zv: DataFrame, layers: DataFrame) -> DataFrame:
     return zonal_series(zv, layers).select(*ZONE_ID, "month", "n_cells", "mean_value").orderBy(*ZONE_ID, "month")
+
+
+def zonal_series_quantiles(zv: DataFrame) -> DataFrame:
+    """The mean series with the 10, 50 and 90 percent quantiles of the same cell values, from
+    a sketch with a rank error below one percent."""
+    series = _zone_months(zv).groupBy(*ZONE_ID, "month").agg(
+        F.count("c").alias("n_cells"), F.avg("c").alias("mean_value"), F.percentile_approx("c", [0.1, 0.5, 0.9], 1000).alias("q")
+    )
+    quantiles = [F.get("q", F.lit(i)).alias(name) for i, name in enumerate(("q10", "q50", "q90"))]
+    return series.select(*ZONE_ID, "month", "n_cells", "mean_value", *quantiles).orderBy(*ZONE_ID, "month")
+
+
+def compare_with_normal(composite: DataFrame) -> DataFrame:
+    """Each monthly cell value beside its normal: the mean of the cell's values in the same
+    calendar month of all years that have one. ``ratio`` is NULL where the normal is 0."""
+    same_month = Window.partitionBy("layer", "zoom", "x", "y", F.month("month"))
+    return composite.where(F.col("value").isNotNull()).select(
+        "layer", "zoom", "month", "x", "y", "value",
+        F.count("value").over(same_month).alias("n_years"), F.avg("value").over(same_month).alias("normal"),
+    ).withColumn("ratio", F.try_divide("value", "normal"))

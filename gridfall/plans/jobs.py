@@ -29,6 +29,7 @@ from gridfall.plans.file_queries import MERCATOR_PREFIX, RAW_PREFIX, band_files,
 from gridfall.session import job_dir, shared_dir
 from gridfall.sources import files as FS
 from gridfall.sources import sinks
+from gridfall.sources.catalog import BLOCK_BITS
 
 #: Tile side and cell conversion of each ingest mode.
 INGEST_MODES = {"local": (512, None), "object_store": (1024, "uint16"), "table": (512, "uint16")}
@@ -38,24 +39,9 @@ def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir or shared_dir(spark, job, uuid.uuid4().hex)
 
 
-def ingest_tiles(files: DataFrame, mode: str = "local", layout: DataFrame | None = None) -> DataFrame:
-    """Tiles ``run, ts, tile_col, tile_row, cells`` of the ``ok`` projected files.
-
-    Metadata comes from headers only, the layout from :func:`layout.floating_layout` (or
-    the one given), tiles from a bilinear cut with first-non-NULL-in-path-order merging.
-    """
-    tile_size, convert = INGEST_MODES[mode]
-    projected = FS.under_prefix(files, MERCATOR_PREFIX)
-    status = FS.quarantine_status(projected).where(F.col("status") == "ok").select("path")
-    ok = projected.join(status, "path", "left_semi")
-    if layout is None:
-        headers = FS.read_dated_scenes(ok, with_cells=False)
-        layout = L.floating_layout(L.collect_metadata(headers, MERCATOR_PREFIX), tile_size)
-    scenes = FS.read_dated_scenes(ok).withColumn("run", L.run_of(F.col("path"), MERCATOR_PREFIX))
-    tiles = W.tile_to_layout(scenes, layout)
-    if convert:
-        tiles = tiles.withColumn("cells", T.convert_cells(F.col("cells"), convert))
-    return tiles
+def run_scenes(checked: DataFrame) -> DataFrame:
+    """The ``ok`` scenes of :func:`files.checked_scenes` with the run each belongs to."""
+    return checked.where("status = 'ok'").withColumn("run", L.run_of(F.col("path"), MERCATOR_PREFIX))
 
 
 def write_run_layers(tiles: DataFrame, layout: DataFrame, out: str) -> None:
@@ -65,7 +51,7 @@ def write_run_layers(tiles: DataFrame, layout: DataFrame, out: str) -> None:
         "run", "ts", "tile_col", "tile_row", "cells", F.year("ts").alias("year"),
         space_time_zkey(F.col("tile_col"), F.col("tile_row"), F.col("ts")).alias("zkey"),
     )
-    (keyed.repartitionByRange("run", "year", "zkey").sortWithinPartitions("run", "year", "zkey").drop("zkey")
+    (keyed.repartition("run", "year", F.shiftright("zkey", BLOCK_BITS)).sortWithinPartitions("run", "year", "zkey").drop("zkey")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run", "year").parquet(f"{out}/tiles"))
     stored = tiles.sparkSession.read.schema("ts timestamp_ntz, tile_col int, tile_row int, run string, year int").parquet(f"{out}/tiles")
     bounds = stored.groupBy("run").agg(
@@ -83,15 +69,19 @@ def ingest_rain_layer(spark: SparkSession, data_dir: str, mode: str = "local", o
     if mode not in INGEST_MODES:
         raise ValueError(f"mode must be one of {sorted(INGEST_MODES)}")
     out = out_dir or job_dir(spark, f"ingest-{mode}", data_dir)
-    files = rain_files(spark, data_dir)
-    status = FS.quarantine_status(FS.under_prefix(files, MERCATOR_PREFIX))
-    status.where(F.col("status") != "ok").join(files.select("path", "content"), "path").write.mode("overwrite").parquet(
-        f"{out}/quarantine"
-    )
-    tile_size, _ = INGEST_MODES[mode]
-    ok = FS.under_prefix(files, MERCATOR_PREFIX).join(status.where(F.col("status") == "ok").select("path"), "path", "left_semi")
-    layout = L.floating_layout(L.collect_metadata(FS.read_dated_scenes(ok, with_cells=False), MERCATOR_PREFIX), tile_size)
-    write_run_layers(ingest_tiles(files, mode, layout), layout, out)
+    tile_size, convert = INGEST_MODES[mode]
+    files = FS.under_prefix(rain_files(spark, data_dir), MERCATOR_PREFIX)
+    # Decoded once: the quarantine, the layouts and the tiles all read the stored scenes.
+    FS.checked_scenes(files).write.mode("overwrite").parquet(f"{out}/scenes")
+    checked = spark.read.parquet(f"{out}/scenes")
+    rejected = checked.where("status != 'ok'").select("path", "status", "ts", "error")
+    rejected.join(files.select("path", "content"), "path").write.mode("overwrite").parquet(f"{out}/quarantine")
+    scenes = run_scenes(checked)
+    layout = L.floating_layout(L.collect_metadata(scenes, MERCATOR_PREFIX), tile_size)
+    tiles = W.tile_to_layout(scenes, layout)
+    if convert:
+        tiles = tiles.withColumn("cells", T.convert_cells(F.col("cells"), convert))
+    write_run_layers(tiles, layout, out)
     stored = spark.read.schema(
         "ts timestamp_ntz, tile_col int, tile_row int, cells array<double>, run string, year int"
     ).parquet(f"{out}/tiles")

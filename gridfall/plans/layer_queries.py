@@ -201,6 +201,11 @@ def zonal_series_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return Z.zonal_series_mean(Z.zone_tile_values(current, masks), layers)
 
 
+def zonal_series_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    current, masks, _ = _zone_values(spark, data_dir)
+    return Z.zonal_series_quantiles(Z.zone_tile_values(current, masks))
+
+
 # ---- regridding ---------------------------------------------------------------------
 
 def _resample(spark: SparkSession, data_dir: str, method: str) -> DataFrame:

@@ -94,32 +94,40 @@ _DECODED = ["error", "crs", "xmin", "ymin", "xmax", "ymax", "cols", "rows", "cel
 
 
 def _decode_batches(keep: list[str], with_cells: bool, nodata_override: float | None):
+    def decode(content):
+        try:
+            raster = tiff.decode(content, with_cells=with_cells, nodata_override=nodata_override)
+            if raster.xmin is None:
+                raise tiff.TiffError("no georeferencing")
+            return raster, None
+        except (tiff.TiffError, ValueError, IndexError, KeyError, OverflowError, MemoryError) as exc:
+            return None, f"{type(exc).__name__}: {exc}"
+
+    def build(files: pa.RecordBatch, decoded: list) -> pa.RecordBatch:
+        rec = {k: [None if r is None else getattr(r, k) for r, _ in decoded] for k in _DECODED[1:]}
+        return pa.RecordBatch.from_arrays(
+            [files.column(k) for k in keep]
+            + [
+                pa.array([error for _, error in decoded], pa.string()), pa.array(rec["crs"], pa.string()),
+                *[pa.array(rec[k], pa.float64()) for k in ("xmin", "ymin", "xmax", "ymax")],
+                pa.array(rec["cols"], pa.int32()), pa.array(rec["rows"], pa.int32()),
+                pa.array(rec["cell_type"], pa.string()), pa.array(rec["nodata"], pa.float64()),
+                arrow.tags_array(rec["tags"]), arrow.bands_array(rec["bands"]),
+            ],
+            names=keep + _DECODED,
+        )
+
     def run(batches):
+        """Decoded rasters leave as soon as they fill a batch, however many files came in one."""
         for batch in batches:
-            contents = batch.column("content").to_pylist()
-            rec = {k: [] for k in _DECODED}
-            for content in contents:
-                try:
-                    r = tiff.decode(content, with_cells=with_cells, nodata_override=nodata_override)
-                    if r.xmin is None:
-                        raise tiff.TiffError("no georeferencing")
-                    err = None
-                except (tiff.TiffError, ValueError, IndexError, KeyError, OverflowError, MemoryError) as exc:
-                    r, err = None, f"{type(exc).__name__}: {exc}"
-                rec["error"].append(err)
-                for k in _DECODED[1:]:
-                    rec[k].append(None if r is None else getattr(r, k))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(k) for k in keep]
-                + [
-                    pa.array(rec["error"], pa.string()), pa.array(rec["crs"], pa.string()),
-                    *[pa.array(rec[k], pa.float64()) for k in ("xmin", "ymin", "xmax", "ymax")],
-                    pa.array(rec["cols"], pa.int32()), pa.array(rec["rows"], pa.int32()),
-                    pa.array(rec["cell_type"], pa.string()), pa.array(rec["nodata"], pa.float64()),
-                    arrow.tags_array(rec["tags"]), arrow.bands_array(rec["bands"]),
-                ],
-                names=keep + _DECODED,
-            )
+            start, decoded, size = 0, [], 0
+            for n in range(batch.num_rows):
+                decoded.append(decode(batch.column("content")[n].as_py()))
+                raster = decoded[-1][0]
+                size += sum(len(band) for band in raster.bands or []) if raster else 0
+                if size >= arrow.BATCH_CELLS or n == batch.num_rows - 1:
+                    yield build(batch.slice(start, n + 1 - start), decoded)
+                    start, decoded, size = n + 1, [], 0
 
     return run
 
@@ -159,22 +167,31 @@ def read_dated_scenes(files: DataFrame, with_cells: bool = True, nodata_override
     return decoded.where(F.col("error").isNull()).select(*SCENE_COLUMNS)
 
 
-def quarantine_status(files: DataFrame, ext: str = TIFF_EXT) -> DataFrame:
-    """``path, status, ts, error`` for every file: the first of ``not_tif``, ``no_date``,
-    ``bad_tiff`` that applies, else ``ok``. Only candidates are decoded, header first."""
+def checked_scenes(files: DataFrame, ext: str = TIFF_EXT) -> DataFrame:
+    """Every file with its ``status``, and its scene where that is ``ok``, in one pass.
+
+    The status is the first of ``not_tif``, ``no_date``, ``bad_tiff`` that applies, else
+    ``ok``; only dated candidates are decoded. Columns: ``status, error`` and
+    :data:`SCENE_COLUMNS`.
+    """
     ts = date_in_name(F.col("path"))
     is_tif = F.col("path").endswith(ext)
     tagged = files.select(
         "path", F.when(is_tif & ts.isNotNull(), F.col("content")).alias("content"), ts.alias("ts"), is_tif.alias("is_tif")
     )
-    decoded = decode_scenes(tagged, with_cells=True, keep=["path", "ts", "is_tif"]).select("path", "ts", "is_tif", "error")
     status = (
         F.when(~F.col("is_tif"), F.lit("not_tif"))
         .when(F.col("ts").isNull(), F.lit("no_date"))
         .when(F.col("error").isNotNull(), F.lit("bad_tiff"))
         .otherwise(F.lit("ok"))
     )
-    return decoded.select("path", status.alias("status"), "ts", F.when(status == "bad_tiff", F.col("error")).alias("error"))
+    decoded = decode_scenes(tagged, keep=["path", "ts", "is_tif"]).withColumn("status", status)
+    return decoded.select("status", F.when(F.col("status") == "bad_tiff", F.col("error")).alias("error"), *SCENE_COLUMNS)
+
+
+def quarantine_status(files: DataFrame, ext: str = TIFF_EXT) -> DataFrame:
+    """``path, status, ts, error`` of every file, see :func:`checked_scenes`."""
+    return checked_scenes(files, ext).select("path", "status", "ts", "error")
 
 
 def profile_rain_dates(files: DataFrame, prefix: str = "file:/data/rain/mercator/", ext: str = TIFF_EXT) -> DataFrame:
