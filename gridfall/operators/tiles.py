@@ -7,6 +7,10 @@ the *current* tiles resolved here, so this module is the base of the whole engin
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -216,6 +220,48 @@ def map_tiles_arrow(current: DataFrame, fn) -> DataFrame:
     return frame.mapInArrow(run, frame.schema)
 
 
+def fold_tiles(tiles: DataFrame, keys: list[str], order: str, add: Callable, finish: Callable = lambda state: [state],
+               names: tuple[str, ...] = ("cells",)) -> DataFrame:
+    """One row for each of ``keys``, folded from the cells of its tiles in ascending ``order``.
+
+    ``add(state, cells)`` takes the next tile into the state (None at first), and
+    ``finish(state)`` gives the arrays of the columns ``names``. Sorted rows pass by one at a
+    time, so any number may share a key.
+    """
+    ship_package(tiles.sparkSession)
+    ordered = tiles.repartition(*keys).sortWithinPartitions(*keys, order).select(*keys, "cells")
+    types = ", ".join(f"`{k}` {ordered.schema[k].dataType.simpleString()}" for k in keys)
+
+    def build(done: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+        columns = [pa.array([key[i] for key, _ in done], schema.field(k).type) for i, k in enumerate(keys)]
+        arrays = zip(*[finish(state) for _, state in done])
+        return pa.RecordBatch.from_arrays(columns + [arrow.cells_array(list(a)) for a in arrays], names=[*keys, *names])
+
+    def run(batches):
+        done, size = [], 0
+        for batch in batches:
+            found = zip(*[batch.column(k).to_pylist() for k in keys])
+            for key, cells in zip(found, arrow.numpy_rows(batch.column("cells"))):
+                if done and done[-1][0] == key:
+                    done[-1] = (key, add(done[-1][1], cells))
+                    continue
+                if size >= arrow.BATCH_CELLS:
+                    yield build(done, batch.schema)
+                    done, size = [], 0
+                done.append((key, add(None, cells)))
+                size += len(cells)
+        if done:
+            yield build(done, batch.schema)
+
+    return ordered.mapInArrow(run, f"{types}, " + ", ".join(f"{n} array<double>" for n in names))
+
+
+def first_values(tiles: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """One tile for each of ``keys``: every cell takes its first value that is not NULL, in
+    ascending ``order``."""
+    return fold_tiles(tiles, keys, order, lambda held, cells: cells if held is None else np.where(np.isnan(held), cells, held))
+
+
 def where_between(current: DataFrame, t0: str, t1: str) -> DataFrame:
     """Current tiles with ``t0 <= ts <= t1`` (zone-free timestamps, both inclusive)."""
     lo = F.lit(t0).cast("timestamp_ntz")

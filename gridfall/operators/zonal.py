@@ -13,11 +13,12 @@ runs once per zone and tile, and only in-zone values travel further.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridfall.functions.geo import month_start, year_bounds
-from gridfall.operators.tiles import LAYER_ID, assemble_tiles, layer_meta
+from gridfall.operators.tiles import LAYER_ID, assemble_tiles, fold_tiles, layer_meta
 from gridfall.sources.zones import project_zones
 
 ZONE_ID = ["zone_id", "layer", "zoom"]
@@ -189,28 +190,48 @@ def where_intersects(current: DataFrame, zones: DataFrame, parsed: DataFrame, la
     )
 
 
-def monthly_composite(current: DataFrame, layers: DataFrame, strict: bool = False) -> DataFrame:
-    """``layer, zoom, month, x, y, n_days, value``: per-cell mean of each month's valid
-    values; with ``strict`` a month with any NoData day is NULL."""
+def _add_day(held: np.ndarray | None, cells: np.ndarray) -> np.ndarray:
+    """Sums, valid days and days of every cell."""
+    valid = ~np.isnan(cells)
+    day = np.stack([np.where(valid, cells, 0.0), valid, np.ones(len(cells))])
+    return day if held is None else held + day
+
+
+def monthly_tiles(current: DataFrame, strict: bool = False) -> DataFrame:
+    """``layer, zoom, month, tile_col, tile_row, n_days, cells``: for every tile key with a
+    tile in a month, each cell's number of valid days and the mean over them. With ``strict``
+    a month with any NoData day is NULL. Whole tiles are shuffled, once."""
+    def finish(held: np.ndarray) -> list[np.ndarray]:
+        total, n, days = held
+        known = n == days if strict else n > 0
+        return [n, np.where(known, total / np.maximum(n, 1), np.nan)]
+
+    dated = current.withColumn("month", month_start(F.col("ts")))
+    return fold_tiles(dated, ["layer", "zoom", "month", "tile_col", "tile_row"], "ts", _add_day, finish, ("n_days", "cells"))
+
+
+def monthly_cells(months: DataFrame, layers: DataFrame) -> DataFrame:
+    """``layer, zoom, month, x, y, n_days, value``: the cells of :func:`monthly_tiles`."""
     t = F.col("tile_size")
-    cells = current.join(layer_meta(layers).select("layer", "zoom", "tile_size"), LAYER_ID).select(
-        "layer", "zoom", month_start(F.col("ts")).alias("month"), "tile_col", "tile_row", "tile_size",
-        F.posexplode("cells").alias("i", "v"),
-    ).select(
+    cells = months.join(layer_meta(layers).select("layer", "zoom", "tile_size"), LAYER_ID).select(
+        "layer", "zoom", "month", "tile_col", "tile_row", "tile_size", F.posexplode(F.arrays_zip("n_days", "cells")).alias("i", "c"),
+    )
+    return cells.select(
         "layer", "zoom", "month",
         (F.col("tile_col").cast("long") * t + F.col("i") % t).alias("x"),
         (F.col("tile_row").cast("long") * t + F.floor(F.col("i") / t)).cast("long").alias("y"),
-        "v",
-    )
-    agg = cells.groupBy("layer", "zoom", "month", "x", "y").agg(
-        F.count("v").alias("n_days"), F.count(F.lit(1)).alias("_n"), F.avg("v").alias("_mean")
+        F.col("c.n_days").cast("long").alias("n_days"), F.col("c.cells").alias("value"),
     )
-    value = F.col("_mean") if not strict else F.when(F.col("_n") == F.col("n_days"), F.col("_mean"))
-    return agg.select("layer", "zoom", "month", "x", "y", "n_days", value.alias("value"))
+
+
+def monthly_composite(current: DataFrame, layers: DataFrame, strict: bool = False) -> DataFrame:
+    """``layer, zoom, month, x, y, n_days, value``: per-cell mean of each month's valid
+    values; with ``strict`` a month with any NoData day is NULL."""
+    return monthly_cells(monthly_tiles(current, strict), layers)
 
 
 def composite_tiles(composite: DataFrame, layers: DataFrame) -> DataFrame:
-    """The composite as a monthly layer: one dense tile per month and tile key, NULL where
+    """Monthly cells as a layer: one dense tile per month and tile key, NULL where
     the value is NULL or the cell was never stored."""
     t = F.col("tile_size")
     keyed = composite.join(layer_meta(layers).select("layer", "zoom", "tile_size"), LAYER_ID).select(

@@ -103,7 +103,7 @@ def ndvi(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.ndvi(mask_clouds(spark, data_dir))
 
 
-def _ramp_spec(spark: SparkSession, data_dir: str, ramp_id: str | None) -> str:
+def ramp_spec(spark: SparkSession, data_dir: str, ramp_id: str | None) -> str:
     """The colour-break spec named ``ramp_id`` in ``color_ramps``, or the default."""
     if ramp_id is None:
         return I.DEFAULT_BREAKS
@@ -114,13 +114,13 @@ def _ramp_spec(spark: SparkSession, data_dir: str, ramp_id: str | None) -> str:
 
 
 def classify_colors(spark: SparkSession, data_dir: str, ramp_id: str | None = None) -> DataFrame:
-    return I.classify_colors(ndvi(spark, data_dir), _ramp_spec(spark, data_dir, ramp_id))
+    return I.classify_colors(ndvi(spark, data_dir), ramp_spec(spark, data_dir, ramp_id))
 
 
 def render_png_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None, ramp_id: str | None = None) -> DataFrame:
     """NDVI PNG per stacked scene, also written to ``<out_dir>/png/<scene_id>.png``."""
     stacked = _stacked(spark, data_dir)
-    colored = I.classify_colors(I.ndvi(I.mask_clouds(stacked)), _ramp_spec(spark, data_dir, ramp_id))
+    colored = I.classify_colors(I.ndvi(I.mask_clouds(stacked)), ramp_spec(spark, data_dir, ramp_id))
     sized = colored.join(stacked.select("scene_id", "cols", "rows"), "scene_id")
     pngs = I.render_png(sized, ["scene_id"], F.col("cols"), F.col("rows"))
     out_dir = out_dir or shared_dir(spark, "imagery")

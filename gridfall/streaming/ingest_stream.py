@@ -19,6 +19,7 @@ from gridfall import tables
 from gridfall.functions.geo import month_start
 from gridfall.operators import layout as L
 from gridfall.operators import warp as W
+from gridfall.operators.tiles import first_values
 from gridfall.plans.file_queries import MERCATOR_PREFIX, rain_files
 from gridfall.plans.jobs import INGEST_MODES, run_scenes
 from gridfall.session import job_dir
@@ -44,7 +45,7 @@ def _ingest_batch(files: DataFrame, batch: int, layout: DataFrame, root: str) ->
     log = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log")
     touched = log.where(F.col("batch") == batch).select("run", "month").distinct()
     months = log.join(touched, ["run", "month"], "left_semi")
-    merged = W.first_values(months, ["run", "month", "ts", "tile_col", "tile_row"], "path")
+    merged = first_values(months, ["run", "month", "ts", "tile_col", "tile_row"], "path")
     _replace(merged, f"{root}/tiles", "run", "month")
 
 
