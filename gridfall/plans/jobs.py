@@ -17,16 +17,18 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfall.functions.geo import space_time_zkey
+from gridfall.functions.projections import PROJECTIONS
 from gridfall.operators import imagery as I
 from gridfall.operators import layout as L
 from gridfall.operators import tiles as T
 from gridfall.operators import warp as W
+from gridfall.operators.reproject import reproject_to_crs
 from gridfall.plans.file_queries import MERCATOR_PREFIX, RAW_PREFIX, band_files, rain_files
-from gridfall.session import job_dir, shared_dir
+from gridfall.session import job_dir
 from gridfall.sources import files as FS
 from gridfall.sources import sinks
 from gridfall.sources.catalog import BLOCK_BITS
@@ -35,10 +37,6 @@ from gridfall.sources.catalog import BLOCK_BITS
 INGEST_MODES = {"local": (512, None), "object_store": (1024, "uint16"), "table": (512, "uint16")}
 
 
-def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
-    return out_dir or shared_dir(spark, job, uuid.uuid4().hex)
-
-
 def run_scenes(checked: DataFrame) -> DataFrame:
     """The ``ok`` scenes of :func:`files.checked_scenes` with the run each belongs to."""
     return checked.where("status = 'ok'").withColumn("run", L.run_of(F.col("path"), MERCATOR_PREFIX))
@@ -46,13 +44,13 @@ def run_scenes(checked: DataFrame) -> DataFrame:
 
 def write_run_layers(tiles: DataFrame, layout: DataFrame, out: str) -> None:
     """Tiles partitioned by run and year, Z-ordered within files; one attribute record per
-    run beside them. Dynamic partition overwrite replaces a rerun's partitions."""
+    run beside them. Everything under ``out`` that an earlier run wrote is replaced."""
     keyed = tiles.select(
         "run", "ts", "tile_col", "tile_row", "cells", F.year("ts").alias("year"),
         space_time_zkey(F.col("tile_col"), F.col("tile_row"), F.col("ts")).alias("zkey"),
     )
     (keyed.repartition("run", "year", F.shiftright("zkey", BLOCK_BITS)).sortWithinPartitions("run", "year", "zkey").drop("zkey")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run", "year").parquet(f"{out}/tiles"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("run", "year").parquet(f"{out}/tiles"))
     stored = tiles.sparkSession.read.schema("ts timestamp_ntz, tile_col int, tile_row int, run string, year int").parquet(f"{out}/tiles")
     bounds = stored.groupBy("run").agg(
         F.count(F.lit(1)).alias("n_tiles"), F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts"),
@@ -60,7 +58,7 @@ def write_run_layers(tiles: DataFrame, layout: DataFrame, out: str) -> None:
         F.min("tile_row").alias("row_min"), F.max("tile_row").alias("row_max"),
     )
     attrs = layout.join(bounds, "run", "left").withColumn("crs", F.lit("EPSG:3857"))
-    (attrs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").json(f"{out}/attributes"))
+    attrs.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("run").json(f"{out}/attributes")
 
 
 def ingest_rain_layer(spark: SparkSession, data_dir: str, mode: str = "local", out_dir: str | None = None) -> DataFrame:
@@ -121,36 +119,36 @@ def landsat_mask_ndvi(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/report")
 
 
-def warp_scenes(files: DataFrame, prefix: str = RAW_PREFIX, ext: str = ".tif", method: str = "nearest"):
-    """Listing to warped Web Mercator scenes plus the quarantine of listed files.
-
-    Returns ``(warped, quarantine)``: warped rows carry ``path, ts, tags, nodata,
-    cell_type, cols, rows, xmin, ymax, cell_size, bands``.
-    """
-    listed = FS.under_prefix(files, prefix)
-    status = FS.quarantine_status(listed, ext)
-    quarantine = status.where(F.col("status") != "ok")
-    scenes = FS.read_dated_scenes(listed.join(status.where(F.col("status") == "ok").select("path"), "path", "left_semi"))
-    grids = W.target_grid(W.clip_world_bounds(scenes))
-    warped = W.reproject(scenes, grids, method).join(scenes.select("path", "ts", "tags", "nodata", "cell_type"), "path")
-    return warped, quarantine
+def _set_aside(scenes: DataFrame, usable: Column, reason: str, files: DataFrame, out: str) -> DataFrame:
+    """Store the files whose scene didn't decode (``error``) or isn't ``usable``, with their bytes
+    and the reason; return the other scenes."""
+    why = F.coalesce("error", F.when(~F.coalesce(usable, F.lit(False)), F.lit(reason)))
+    rejected = scenes.select("path", why.alias("reason")).where("reason IS NOT NULL")
+    rejected.join(files.select("path", "content"), "path").write.mode("overwrite").parquet(f"{out}/quarantine")
+    return scenes.where(why.isNull())
 
 
 def warp_rain_files_mercator(spark: SparkSession, data_dir: str, prefix: str = RAW_PREFIX, ext: str = ".tif",
                              data_name: str = "", out_dir: str | None = None) -> DataFrame:
     """Warp dated lon/lat files under ``prefix`` to deflate Web Mercator GeoTIFFs that keep
-    the source's tags and NoData; returns one row per written file."""
-    out = _out(spark, "warp", out_dir)
-    files = rain_files(spark, data_dir)
-    warped, quarantine = warp_scenes(files, prefix, ext)
-    quarantine.join(files.select("path", "content"), "path").write.mode("overwrite").parquet(f"{out}/quarantine")
-    names = FS.output_name(files.select("path"), data_name).select("path", "out_name")
-    scenes = warped.join(names, "path").select(
-        "path", "ts", "out_name", "tags", "nodata", "cell_type", "cols", "rows", "xmin", "ymax",
-        F.col("cell_size").alias("cell_width"), F.col("cell_size").alias("cell_height"), "bands",
-        F.lit("EPSG:3857").alias("crs"),
+    the source's tags and NoData; returns one row per written file.
+
+    Each file is decoded once. Those that can't be dated, decoded or placed on the Web
+    Mercator map are stored under ``<out>/quarantine`` with the reason."""
+    out = out_dir or job_dir(spark, f"warp-{data_name}" if data_name else "warp", data_dir)
+    files = FS.under_prefix(rain_files(spark, data_dir), prefix)
+    FS.checked_scenes(files, ext).write.mode("overwrite").parquet(f"{out}/scenes")
+    checked = spark.read.parquet(f"{out}/scenes")
+    grids = W.target_grid(W.clip_world_bounds(checked.where("status = 'ok'")))
+    placed = checked.join(grids.select("path", F.lit(True).alias("placed")), "path", "left")
+    failed = F.when(F.col("status") != "ok", F.concat_ws(": ", "status", "error"))
+    scenes = _set_aside(placed.withColumn("error", failed), F.col("placed"), "not a lon/lat raster within the map", files, out)
+    names = FS.output_name(scenes.select("path"), data_name).select("path", "out_name")
+    warped = W.reproject(scenes, grids).join(scenes.select("path", "ts", "tags", "nodata", "cell_type"), "path").join(names, "path")
+    encoded = sinks.encode_geotiffs(
+        warped.withColumns({"cell_width": F.col("cell_size"), "cell_height": F.col("cell_size"), "crs": F.lit("EPSG:3857")}),
+        ["path", "ts", "out_name", "cols", "rows", "bands"],
     )
-    encoded = sinks.encode_geotiffs(scenes, ["path", "ts", "out_name", "cols", "rows", "bands"])
     target = encoded.select(
         F.col("path").alias("source_path"), "ts", "out_name", "cols", "rows",
         F.size(F.filter(F.element_at("bands", 1), lambda v: v.isNotNull())).cast("long").alias("n_valid"),
@@ -159,25 +157,31 @@ def warp_rain_files_mercator(spark: SparkSession, data_dir: str, prefix: str = R
     manifest = sinks.write_files(target, "target", "tiff", ["source_path", "ts", "out_name", "cols", "rows", "n_valid"])
     manifest.write.mode("overwrite").parquet(f"{out}/manifest")
     written = spark.read.parquet(f"{out}/manifest")
+    written.agg(F.count("*").alias("files_written"), F.sum("n_bytes").alias("bytes_written")).write.mode("overwrite").json(f"{out}/report")
     return written.select("source_path", "ts", "out_name", "cols", "rows", "n_valid")
 
 
 def warp_rain_files_sequence(spark: SparkSession, data_dir: str, prefix: str = RAW_PREFIX, ext: str = ".tif",
-                             method: str = "nearest", partitions: int = 250, out_dir: str | None = None) -> DataFrame:
-    """Warp raw files to Web Mercator (``nearest`` or ``bilinear``) and store ``(basename,
-    GeoTIFF bytes)`` records in a SequenceFile of at most ``partitions`` parts."""
-    out = _out(spark, "warp_sequence", out_dir)
-    files = rain_files(spark, data_dir)
-    warped, quarantine = warp_scenes(files, prefix, ext, method)
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    scenes = warped.select(
-        "path", "tags", "nodata", "cell_type", "cols", "rows", "xmin", "ymax",
-        F.col("cell_size").alias("cell_width"), F.col("cell_size").alias("cell_height"), "bands",
-        F.lit("EPSG:3857").alias("crs"),
+                             dst_crs: str = "EPSG:5070", method: str = "nearest", no_data_value: float | None = None,
+                             partitions: int = 250, out_dir: str | None = None) -> DataFrame:
+    """Warp raw files, dated or not, to ``dst_crs`` by any sampling method and store
+    ``(basename, GeoTIFF bytes)`` records in a SequenceFile.
+
+    Files are spread over ``partitions`` tasks before they are decoded, once. Those that
+    don't decode, or whose coordinate system is unknown, are stored with the reason. A rerun
+    writes the records to a new folder, as Hadoop replaces none; ``records`` names it."""
+    out = out_dir or job_dir(spark, f"warp-sequence-{dst_crs.replace(':', '')}-{method}", data_dir)
+    files = FS.filter_extension(FS.under_prefix(rain_files(spark, data_dir), prefix), ext)
+    spread = files.select("path", "content").repartition(partitions, "path")
+    FS.decode_scenes(spread, nodata_override=no_data_value).write.mode("overwrite").parquet(f"{out}/scenes")
+    decoded = spark.read.parquet(f"{out}/scenes")
+    scenes = _set_aside(decoded, F.col("crs").isin(list(PROJECTIONS)), "unknown coordinate system", files, out)
+    warped = reproject_to_crs(scenes, dst_crs, method).withColumns(
+        {"cell_width": F.col("cell_size"), "cell_height": F.col("cell_size"), "bands": F.array("cells")}
     )
-    encoded = sinks.encode_geotiffs(scenes, ["path"]).select("path", FS.basename(F.col("path")).alias("key"), "tiff")
-    encoded.write.mode("overwrite").parquet(f"{out}/encoded")
+    encoded = sinks.encode_geotiffs(warped.join(scenes.select("path", "tags", "nodata", "cell_type"), "path"), ["path"])
+    encoded.select("path", FS.basename(F.col("path")).alias("key"), "tiff").write.mode("overwrite").parquet(f"{out}/encoded")
     stored = spark.read.parquet(f"{out}/encoded")
-    n = max(1, min(partitions, stored.rdd.getNumPartitions()))
-    stored.select("key", "tiff").rdd.map(lambda r: (r[0], bytearray(r[1]))).coalesce(n).saveAsSequenceFile(f"{out}/records")
-    return stored.select("path", "key", F.length("tiff").cast("long").alias("n_bytes"))
+    records = f"{out}/records-{uuid.uuid4().hex}"
+    stored.select("key", "tiff").rdd.map(lambda r: (r[0], bytearray(r[1]))).saveAsSequenceFile(records)
+    return stored.select("path", "key", F.length("tiff").cast("long").alias("n_bytes"), F.lit(records).alias("records"))
