@@ -299,13 +299,20 @@ def cast_value(v: float, cell_type: str) -> float:
 def encode(r: Raster, compress: bool = True) -> bytes:
     """Encode a raster as a little-endian, stripped GeoTIFF (deflate unless told not to).
 
-    NaN cells are written as ``r.nodata``; float rasters without one keep NaN.
+    NaN cells are written as ``r.nodata``. Without one, float rasters keep NaN and integer
+    ones get the largest value that no cell holds.
     """
     cell_type = r.cell_type if r.cell_type in NUMPY_TYPES else "float64"
+    nodata = r.nodata
+    if nodata is None and not cell_type.startswith("float") and any(np.isnan(band).any() for band in r.bands):
+        limits, held = np.iinfo(NUMPY_TYPES[cell_type]), set(np.unique(np.concatenate(r.bands)))
+        nodata = next((v for v in range(limits.max, limits.min - 1, -1) if v not in held), None)
+        if nodata is None:  # every value is taken
+            cell_type = "float64"
     dtype = np.dtype(NUMPY_TYPES[cell_type]).newbyteorder("<")
     fmt = 3 if cell_type.startswith("float") else (2 if cell_type.startswith("int") else 1)
     spp = len(r.bands)
-    fill = r.nodata if r.nodata is not None else (np.nan if fmt == 3 else 0)
+    fill = nodata if nodata is not None else (np.nan if fmt == 3 else 0)
     planes = []
     for band in r.bands:
         a = np.asarray(band, dtype="float64").reshape(r.rows, r.cols)
@@ -342,9 +349,8 @@ def encode(r: Raster, compress: bool = True) -> bytes:
     if r.tags:
         items = "".join(f'<Item name="{k}">{v}</Item>' for k, v in r.tags.items())
         entries.append((GDAL_METADATA, 2, f"<GDALMetadata>{items}</GDALMetadata>"))
-    if r.nodata is not None:
-        nd = r.nodata
-        text = repr(float(nd)) if fmt == 3 else str(int(nd))
+    if nodata is not None:
+        text = repr(float(nodata)) if fmt == 3 else str(int(nodata))
         entries.append((GDAL_NODATA, 2, text))
     entries.sort(key=lambda x: x[0])
 

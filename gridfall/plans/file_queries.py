@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridfall import tables
 from gridfall.operators import imagery as I
-from gridfall.session import shared_dir
+from gridfall.session import job_dir, shared_dir
 from gridfall.sources import files as FS
 from gridfall.sources import sinks
 
@@ -43,8 +43,14 @@ def output_name(spark: SparkSession, data_dir: str, data_name: str = "") -> Data
     return FS.output_name(rain_files(spark, data_dir).select("path"), data_name)
 
 
-def read_dated_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FS.read_dated_scenes(rain_files(spark, data_dir))
+def read_dated_scenes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The dated rainfall scenes, decoded once. Files that give none are stored with the reason
+    under ``<out>/quarantine``."""
+    out = out_dir or job_dir(spark, "dated-scenes", data_dir)
+    FS.checked_scenes(rain_files(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/scenes")
+    checked = spark.read.parquet(f"{out}/scenes")
+    checked.where("status != 'ok'").select("path", "status", "error").write.mode("overwrite").parquet(f"{out}/quarantine")
+    return checked.where("status = 'ok'").select(*FS.SCENE_COLUMNS)
 
 
 def read_multiband_scenes(spark: SparkSession, data_dir: str) -> DataFrame:

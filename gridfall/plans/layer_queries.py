@@ -16,6 +16,7 @@ from gridfall.operators import resample as R
 from gridfall.operators import stats as S
 from gridfall.operators import tiles as T
 from gridfall.operators import zonal as Z
+from gridfall.session import job_dir
 from gridfall.sources import zones as ZS
 
 
@@ -135,12 +136,18 @@ def point_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- zones --------------------------------------------------------------------------
 
-def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ZS.read_zones(tables.load(spark, data_dir, "zones"))
+def read_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every zone with its rings or the reason why it is rejected; the rejected ones are also
+    stored under ``<out>/quarantine``."""
+    zones = tables.load(spark, data_dir, "zones")
+    parsed = ZS.read_zones(zones)
+    rejected = parsed.where("NOT valid").select("zone_id", "reason").join(zones, "zone_id")
+    rejected.write.mode("overwrite").parquet(f"{out_dir or job_dir(spark, 'zones', data_dir)}/quarantine")
+    return parsed
 
 
 def project_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ZS.project_zones(read_zones(spark, data_dir))
+    return ZS.project_zones(ZS.read_zones(tables.load(spark, data_dir, "zones")))
 
 
 def _zone_inputs(spark: SparkSession, data_dir: str):

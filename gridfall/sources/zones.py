@@ -34,14 +34,15 @@ def read_zones(zones: DataFrame) -> DataFrame:
         F.expr("try_variant_get(v, '$.coordinates', 'array<array<array<variant>>>')").alias("raw"),
         F.expr(f"try_variant_get(v, '$.coordinates', '{RINGS_TYPE}')").alias("num"),
     ).withColumn(
-        "numd",
-        F.expr("transform(raw, r -> transform(r, p -> transform(p, e -> try_variant_get(e, '$', 'double'))))"),
+        "values",
+        # numbers compare by value, anything else as text
+        F.expr("transform(raw, r -> transform(r, p -> transform(p, e -> struct(try_variant_get(e, '$', 'double'), if(try_variant_get(e, '$', 'double') IS NULL, try_variant_get(e, '$', 'string'), NULL)))))"),
     )
-    raw, num, numd = F.col("raw"), F.col("num"), F.col("numd")
+    raw, num, values = F.col("raw"), F.col("num"), F.col("values")
     ring_ok = _all(
         F.sequence(F.lit(1), F.greatest(F.size(raw), F.lit(1))),
         lambda i: (F.size(F.element_at(raw, i)) >= 4)
-        & F.element_at(F.element_at(numd, i), 1).eqNullSafe(F.element_at(F.element_at(numd, i), -1)),
+        & F.element_at(F.element_at(values, i), 1).eqNullSafe(F.element_at(F.element_at(values, i), -1)),
     )
     rings_ok = raw.isNotNull() & (F.size(raw) > 0) & ring_ok
 
