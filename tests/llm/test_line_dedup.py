@@ -33,9 +33,32 @@ def test_passages_stay_once(rows):
     assert got[0].text == text[0] and got[6].text == text[6] and got[10].text == text[10]
     for i in range(1, 6):  # the long passage goes, all else stays
         assert got[i].text == "\n".join([*own[i][:2], short, own[i][2]]) and got[i].n_chunks_removed == 1
-    for i in (7, 8):  # most of the many short lines go, nothing of the document's own
-        left = got[i].text.split("\n")
-        assert [x for x in left if x not in many] == own[i] and len(left) < 3 + 15
+    for i in (7, 8):  # all of the many short lines go, nothing of the document's own
+        assert got[i].text.split("\n") == own[i]
     assert long not in got[9].text and own[0][0] not in got[9].text
     assert (got[20].text, got[21].text, got[22].text, got[9].key) == (None, "", "\n\n", 4.5)
     assert remove_repeated_passages(rows([], "doc_id long, text string")).count() == 0
+
+
+def test_passages_of_short_lines_go_whole(rows):
+    """Wherever a passage of 25 words or more stands, and whatever is before and after it."""
+    rng = random.Random(5)
+    data, want = [], {}
+    for p in range(60):
+        passage = [line(rng, rng.randint(1, 14)) for _ in range(3)]
+        while sum(len(x.split()) for x in passage) < 50:
+            passage.append(line(rng, rng.randint(1, 14)))
+        for copy in range(3):
+            before, after = ([line(rng, rng.randint(1, 14)) for _ in range(rng.randint(0, 6))] for _ in range(2))
+            i = copy * 100 + p
+            data.append((i, "\n".join([*before, *passage, *after])))
+            want[i] = data[-1][1] if copy == 0 else "\n".join([*before, *after])
+    got = {r.doc_id: r.text for r in remove_repeated_passages(rows(data, "doc_id long, text string")).collect()}
+    assert got == want
+
+
+def test_copies_go_with_their_short_lines(rows):
+    rng = random.Random(6)
+    text = "\n\n".join([line(rng, 4), line(rng, 40), line(rng, 3), line(rng, 30), line(rng, 5)])
+    got = {r.doc_id: r.text for r in remove_repeated_passages(rows([(1, text), (2, text), (3, "too short"), (4, "too short")], "doc_id long, text string")).collect()}
+    assert got == {1: text, 2: "", 3: "too short", 4: "too short"}
