@@ -44,51 +44,51 @@ class LanguageModel:
         self.languages, self.table = languages, table_
 
     @classmethod
-    def fit(cls, labelled: DataFrame, texts: int = 4000, least: int = 5, most_languages: int = 50) -> LanguageModel:
-        """Learn from ``labelled`` (doc_id, text, language): about ``texts`` rows, chosen by a hash of the id.
+    def fit(cls, labelled: DataFrame, texts: int = 4000, least: int = 5) -> LanguageModel:
+        """Learn from ``labelled`` (doc_id, text, language): about ``texts`` rows of each language, chosen by a hash of the id.
 
-        Labels with fewer than ``least`` rows among them are taken for mistakes, and at
-        most ``most_languages`` stay.
+        Labels with fewer than ``least`` rows in all are taken for mistakes. Rare languages
+        are learned from all their rows, however many rows the others have.
         """
         labelled = labelled.where("language is not null and text is not null")
-        share = texts / max(1, labelled.select("language").count())
-        sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < min(1.0, share) * 1_000_000)
-        schema = pa.schema([("language", pa.string()), ("texts", pa.int64()), ("counts", pa.binary())])
+        sizes = stored(labelled.groupBy(F.col("language").alias("name")).agg(F.count("*").alias("rows")).where(F.col("rows") >= least), "language-sizes")
+        place = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(1 << 40))
+        sample = labelled.join(sizes, F.col("language") == F.col("name")).where(place < F.lit(float(texts << 40)) / F.col("rows"))
+        schema = pa.schema([("language", pa.string()), ("counts", pa.binary())])
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts: dict[str, np.ndarray] = {}
-            texts_of: dict[str, int] = {}
             for batch in batches:
                 for language, text in zip(batch["language"].to_pylist(), byte_views(batch["text"])):
                     counts.setdefault(language, np.zeros(_SLOTS, np.float32))
                     counts[language] += np.bincount(trigrams(text), minlength=_SLOTS)
-                    texts_of[language] = texts_of.get(language, 0) + 1
-            yield pa.RecordBatch.from_pylist([{"language": k, "texts": texts_of[k], "counts": v.tobytes()} for k, v in counts.items()], schema=schema)
+            yield pa.RecordBatch.from_pylist([{"language": k, "counts": v.tobytes()} for k, v in counts.items()], schema=schema)
 
         total: dict[str, np.ndarray] = {}
-        seen: dict[str, int] = {}
-        for row in map_arrow(sample.select("language", "text").coalesce(8), count, "language string, texts bigint, counts binary").toLocalIterator():
+        for row in map_arrow(sample.select("language", "text").coalesce(8), count, "language string, counts binary").toLocalIterator():
             total[row.language] = total.get(row.language, 0) + np.frombuffer(bytes(row.counts), np.float32)
-            seen[row.language] = seen.get(row.language, 0) + row.texts
-        languages = sorted(sorted((k for k in seen if seen[k] >= least), key=lambda k: (-seen[k], k))[:most_languages])
+        languages = sorted(k for k in total if total[k].any())
         if not languages:
             return cls([], np.zeros((_SLOTS, 0), np.float32))
         smooth = np.stack([total[k] + 0.01 for k in languages], axis=1)
         return cls(languages, np.log(smooth / smooth.sum(axis=0)).astype(np.float32))
 
     def score(self, docs: DataFrame, others: Sequence[str], weight: float = 0.2, most: float = 40.0) -> DataFrame:
-        """``scores`` (log-likelihood by language) and ``fit`` of each text, beside the columns ``others``.
+        """``scores`` and ``fit`` of each text, beside the columns ``others``.
+
+        ``scores`` are the logarithms of each language's share, if all are equally likely before.
 
         Neighbouring trigrams aren't independent, so each counts ``weight``, and all of a
         text no more than ``most`` trigrams' worth. ``fit`` is how much likelier a trigram
         is in the best language than if all were equally frequent; null without letters.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self.table)  # 2**16 rows, few languages
+        model = docs.sparkSession.sparkContext.broadcast(self.table)  # 2**16 rows
         kept = docs.select(*others, "text")
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "text")
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table_ = model.value
+            step = max(1, (1 << 22) // max(1, table_.shape[1]))
             for batch in batches:
                 scores, fits = [], []
                 for text in byte_views(batch["text"]):
@@ -98,10 +98,12 @@ class LanguageModel:
                         fits.append(None)
                         continue
                     mean = np.zeros(table_.shape[1])
-                    for i in range(0, len(slots), 1 << 16):
-                        mean += table_[slots[i : i + (1 << 16)]].sum(axis=0, dtype=np.float64)
+                    for i in range(0, len(slots), step):
+                        mean += table_[slots[i : i + step]].sum(axis=0, dtype=np.float64)
                     mean /= len(slots)
-                    scores.append((mean * min(most, weight * len(slots))).tolist())
+                    logs = mean * min(most, weight * len(slots))
+                    logs -= logs.max()
+                    scores.append((logs - np.log(np.exp(logs).sum())).tolist())
                     fits.append(float(mean.max() + np.log(_SLOTS)))
                 columns = [batch[name] for name in others]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(scores, pa.list_(pa.float64())), pa.array(fits, pa.float64())], [*others, "scores", "fit"])
@@ -109,10 +111,8 @@ class LanguageModel:
         return map_arrow(kept, score, f"{schema}, scores array<double>, fit double")
 
 
-def _posterior(logs: list[Column]) -> tuple[Column, Column]:
-    """The largest of ``logs`` and the sum that makes their exponentials shares of one."""
-    best = F.greatest(*logs) if len(logs) > 1 else logs[0]
-    return best, sum((F.exp(x - best) for x in logs[1:]), F.exp(logs[0] - best))
+def _likeliest(names: Column, logs: Column) -> Column:
+    return F.element_at(names, F.array_position(logs, F.array_max(logs)).cast("int"))
 
 
 def identify(docs: DataFrame, model: LanguageModel, declared: str | None = None, address: str | None = None, hosts: Sequence[str] = (), trust: float = 0.9, inertia: float = 10.0) -> DataFrame:
@@ -128,37 +128,35 @@ def identify(docs: DataFrame, model: LanguageModel, declared: str | None = None,
         return docs.select("doc_id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"), F.lit(None).cast("string").alias("text_language"), F.lit(False).alias("kept"))
     facts = {"doc_id": F.col("doc_id"), "text": F.col("text")}
     facts |= {f"host_{i}": F.coalesce(F.col(c).cast("string"), F.lit("")) for i, c in enumerate(hosts)}
-    facts |= {k: F.lower(F.col(c)) for k, c in (("declared", declared), ("address", address)) if c}
+    known = F.array(*[F.lit(name) for name in names])
+    facts |= {k: F.array_position(known, F.lower(F.col(c))) for k, c in (("declared", declared), ("address", address)) if c}
     scored = stored(model.score(docs.select(*[v.alias(k) for k, v in facts.items()]), [k for k in facts if k != "text"]), "language-scores")
 
-    text_logs = [F.col("scores")[i] for i in range(len(names))]
-    best, total = _posterior(text_logs)
-    shares = scored.where("fit > 0").select("*", *[(F.exp(x - best) / total).alias(f"share_{i}") for i, x in enumerate(text_logs)])
-    sums = [F.sum(f"share_{i}").alias(f"sum_{i}") for i in range(len(names))]
-    whole = shares.agg(F.count("*").alias("n"), *sums).first()
-    prior = [((whole[f"sum_{i}"] or 0.0) + 1) / (whole.n + len(names)) for i in range(len(names))]
-    logs = [F.lit(float(np.log(p))) for p in prior]
-    above = None
+    # Languages stay in arrays, so that plans don't grow with the square of their number.
+    shares = scored.where("fit > 0")
+    sums = [F.count("*").alias("n"), F.array(*[F.sum(F.exp(F.col("scores")[i])) for i in range(len(names))]).alias("sums")]
+    whole = shares.agg(*sums).first()
+    overall = F.array(*[F.lit(((x or 0.0) + 1) / (whole.n + len(names))) for x in whole.sums])
+    prior, above = overall, None
     for depth in range(len(hosts)):  # from the widest group down, each smoothed by the one above
         keys = [f"host_{i}" for i in range(depth + 1)]
-        groups = shares.groupBy(*keys).agg(F.count("*").alias("n"), *sums)
-        if above is not None:
-            groups = groups.join(above, keys[:-1])
-        up = [F.col(f"prior_{i}") if above is not None else F.lit(p) for i, p in enumerate(prior)]
-        above = stored(groups.select(*keys, *[((F.col(f"sum_{i}") + inertia * up[i]) / (F.col("n") + inertia)).alias(f"prior_{i}") for i in range(len(names))]), "language-priors")
+        groups = shares.groupBy(*keys).agg(*sums)
+        groups = groups.withColumn("prior", overall) if above is None else groups.join(above, keys[:-1])
+        smoothed = F.zip_with("sums", "prior", lambda x, up: (x + inertia * up) / (F.col("n") + inertia))
+        above = stored(groups.select(*keys, smoothed.alias("prior")), "language-priors")
     if above is not None:
         scored = scored.join(above, [f"host_{i}" for i in range(len(hosts))], "left")
-        logs = [F.coalesce(F.log(f"prior_{i}"), x) for i, x in enumerate(logs)]
+        prior = F.coalesce("prior", overall)
+    logs = F.zip_with(prior, "scores", lambda p, x: F.log(p) + x)
     right, wrong = float(np.log(trust)), float(np.log((1 - trust) / max(1, len(names) - 1)))
     for witness in ("declared", "address"):
         if witness in facts:
-            logs = [x + F.when(F.col(witness) == name, right).when(F.col(witness).isin(names), wrong).otherwise(0.0) for x, name in zip(logs, names)]
-    scored = scored.select("doc_id", "fit", "scores", *[(x + t).alias(f"log_{i}") for i, (x, t) in enumerate(zip(logs, text_logs))])
-    fused = [F.col(f"log_{i}") for i in range(len(names))]
-    best, total = _posterior(fused)
-    named = lambda columns, top: F.coalesce(*[F.when(c == top, name) for c, name in zip(columns, names)])
+            told = F.col(witness)
+            logs = F.transform(logs, lambda x, i: x + F.when(told == i + 1, right).when(told > 0, wrong).otherwise(0.0))
+    scored = scored.select("doc_id", "fit", "scores", logs.alias("logs"))
+    total = F.aggregate("logs", F.lit(0.0), lambda acc, x: acc + F.exp(x))
     kept = F.coalesce(F.col("fit") > 0, F.lit(False))
-    return scored.select("doc_id", named(fused, best).alias("language"), (1 / total).alias("probability"), F.when(kept, named(text_logs, F.array_max("scores"))).alias("text_language"), kept.alias("kept"))
+    return scored.select("doc_id", _likeliest(known, F.col("logs")).alias("language"), (F.exp(F.array_max("logs")) / total).alias("probability"), F.when(kept, _likeliest(known, F.col("scores"))).alias("text_language"), kept.alias("kept"))
 
 
 def documents_with_language(docs: DataFrame) -> DataFrame:

@@ -30,3 +30,17 @@ def test_held_out_accuracy_and_evidence(rows):
 def test_without_labels(rows):
     model = LanguageModel.fit(rows([(1, "text", None)], "doc_id long, text string, language string"))
     assert [(r.language, r.kept) for r in identify(rows([(1, "text")], "doc_id long, text string"), model).collect()] == [(None, False)]
+
+
+def test_rare_and_many_languages(rows):
+    """Made-up languages with few rows each stay known beside a very frequent one."""
+    rng = random.Random(9)
+    rare = {f"x{i:02}": ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(3)) for _ in range(6)] for i in range(60)}
+    word = lambda parts: "".join(rng.choice(parts) for _ in range(2))
+    labelled = [(i, " ".join(word(PARTS["en"]) for _ in range(5)), "en") for i in range(30_000)]
+    labelled += [(40_000 + i, " ".join(word(parts) for _ in range(30)), name) for i, (name, parts) in enumerate(x for x in rare.items() for _ in range(8))]
+    model = LanguageModel.fit(rows(labelled + [(50_000, "a slip", "em")], "doc_id long, text string, language string"))
+    assert model.languages == ["en", *rare]
+    texts = {i: (" ".join(word(parts) for _ in range(30)), name) for i, (name, parts) in enumerate(rare.items())}
+    got = identify(rows([(i, t, name) for i, (t, name) in texts.items()], "doc_id long, text string, host string"), model, hosts=["host"]).collect()
+    assert {r.doc_id: (r.language, r.kept) for r in got} == {i: (name, True) for i, (_, name) in texts.items()}
