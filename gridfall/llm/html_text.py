@@ -2,7 +2,7 @@
 
 Text inside ``article`` or ``main`` is the main text. Elements that are menus, headers,
 footers, sidebars, notices, adverts, forms or reader comments by their name, class, id or
-role are not. On pages that mark no main text, the rest is judged by repetition: the
+role are not. On pages without text in a marked place, the rest is judged by repetition: the
 token streams of a host's pages are joined, a suffix array over them finds long runs that
 stand on several pages, those are removed and the unique runs stay.
 
@@ -43,7 +43,6 @@ _ASIDE_NAMES = re.compile(
 )
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _MAIN_ROLE = re.compile(r"""(?:^|\s)role\s*=\s*["']?main\b""", re.IGNORECASE)
-_MARKED = r"""(?i)<(article|main)\b|role\s*=\s*["']?main\b"""
 
 
 def blocks_of(html: str) -> tuple[list[str], list[str]]:
@@ -120,7 +119,7 @@ def repeated_tokens(tokens: np.ndarray, pages: np.ndarray, length: int, least_pa
 
 def _unique_runs(length: int, least_pages: int):
     def clean(group: pd.DataFrame) -> pd.DataFrame:
-        words = [block.split(" ") for page in group["blocks"] for block in [" ".join(page)]]
+        words = [rest.split(" ") for rest in group["rest"]]
         sizes = [len(w) for w in words]
         flat = np.array([w for page in words for w in page], dtype=object)
         covered = repeated_tokens(pd.factorize(flat)[0], np.repeat(np.arange(len(words)), sizes), length, least_pages)
@@ -138,21 +137,20 @@ def main_text(pages: DataFrame, run_tokens: int = 8, least_pages: int = 3, group
     ``least_pages`` pages of the host are removed.
     """
     pages = pages.select("page_id", "url", "html")
-    marked = F.coalesce(F.col("html").rlike(_MARKED), F.lit(True))
 
-    def marked_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [" ".join(blocks_of(html.as_py() or "")[0]) for html in batch["html"]]
-            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
-
-    def other_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = [blocks_of(html.as_py())[1] for html in batch["html"]]
-            sizes = [sum(b.count(" ") + 1 for b in page) for page in blocks]
-            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(blocks, pa.list_(pa.string())), pa.array(sizes, pa.int64())], ["page_id", "url", "blocks", "tokens"])
-
-    told = map_arrow(pages.where(marked), marked_text, "page_id bigint, url string, text string")
-    open_ = stored(map_arrow(pages.where(~marked), other_blocks, "page_id bigint, url string, blocks array<string>, tokens bigint"), "page-blocks")
+            texts, rests = [], []
+            for html in batch["html"]:
+                text, rest = (" ".join(blocks) for blocks in blocks_of(html.as_py() or ""))
+                texts.append(text)
+                rests.append(None if text or not rest else rest)
+            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(rests, pa.string())], ["page_id", "url", "text", "rest"])
+
+    # ``rest`` is what repetition has to judge: the text of a page without any in a marked place.
+    parsed = stored(map_arrow(pages, parse, "page_id bigint, url string, text string, rest string"), "page-texts")
+    told = parsed.where("rest is null").select("page_id", "url", "text")
+    open_ = parsed.where("rest is not null").select("page_id", "url", "rest", (F.regexp_count("rest", F.lit(" ")) + 1).alias("tokens"))
     open_ = open_.withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)), F.lit("")))
     groups = open_.groupBy(F.col("host").alias("name")).agg(F.greatest(F.lit(1), F.ceil(F.sum("tokens") / group_tokens)).alias("groups"))
     dealt = open_.join(groups, F.col("host") == F.col("name")).withColumn("part", F.pmod(F.xxhash64("page_id"), "groups"))

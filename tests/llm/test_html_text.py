@@ -40,3 +40,11 @@ def test_unmarked_pages_lose_what_repeats(rows):
     for size in (200_000, 400):
         got = {r.page_id: r.text for r in main_text(rows(data, "page_id long, url string, html string"), group_tokens=size).collect()}
         assert got == own | {99: menu}
+
+
+def test_pages_that_only_seem_to_mark_an_article(rows):
+    """Made-up pages that name an article where no main text is."""
+    heads = ["<!-- <article> -->", "<script>var a = '<main>'</script>", "<main-nav>x</main-nav>", "<aside><article>Read more</article></aside>", "<article></article>", '<p title="role=main">']
+    data = [(i, f"http://h{i}.org", f"<body>{head}<p>The text of page {i}</p></body>") for i, head in enumerate(heads)]
+    got = {r.page_id: r.text for r in main_text(rows(data, "page_id long, url string, html string")).collect()}
+    assert got == {i: ("x " if i == 2 else "") + f"The text of page {i}" for i in range(len(heads))}
