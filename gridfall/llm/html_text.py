@@ -6,8 +6,9 @@ role are not. On pages without text in a marked place, the rest is judged by rep
 token streams of a host's pages are joined, a suffix array over them finds long runs that
 stand on several pages, those are removed and the unique runs stay.
 
-The suffix array covers groups of a host's pages of about ``group_tokens`` tokens, dealt
-by a hash, so a huge host is shared out; what repeats on a host does so in every group.
+A suffix array covers all pages of a host with up to ``group_tokens`` tokens. On a larger
+host the pages of each run are counted by the run's hash, over the whole host too, so the
+work is shared out and the result is the same.
 
 Null and empty pages give an empty text. A null address is a host of its own. Pages are
 judged one by one, so a repeated row gives the same text, unless it has no marked main
@@ -23,10 +24,12 @@ from html import unescape
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfall.llm.runtime import map_arrow, stored, table
+from gridfall.llm.runtime import KeyFilter, map_arrow, stored, table
+from gridfall.llm.words import mixed, ngram_hashes
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|svg|iframe|select|textarea)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
@@ -130,6 +133,48 @@ def _unique_runs(length: int, least_pages: int):
     return clean
 
 
+def _run_keys(host: str, words: list[str], length: int) -> np.ndarray:
+    """A key for the run of ``length`` words that starts at each word, different on every host."""
+    runs = ngram_hashes(pd.util.hash_array(np.array(words, dtype=object)), length)
+    return mixed(runs ^ np.uint64(xxhash.xxh3_64_intdigest(host))).view(np.int64)
+
+
+def _without_repeated_runs(pages: DataFrame, length: int, least_pages: int) -> DataFrame:
+    """``page_id, url, text`` of ``pages`` (row, page_id, url, host, rest) without runs that stand on ``least_pages`` pages of the host."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for host, rest in zip(batch["host"].to_pylist(), batch["rest"].to_pylist()):
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(_run_keys(host, rest.split(" "), length)))], ["key"])
+
+    repeated = stored(map_arrow(pages.select("host", "rest"), keys, "key bigint").groupBy("key").count().where(F.col("count") >= least_pages).select("key"), "repeated-runs")
+    keep = pages.sparkSession.sparkContext.broadcast(KeyFilter.of(repeated, "key", 26))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, host, rest in zip(batch["row"].to_pylist(), batch["host"].to_pylist(), batch["rest"].to_pylist()):
+                found = np.unique(_run_keys(host, rest.split(" "), length))
+                found = found[keep.value.may_hold(found)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), row, dtype=np.int64)), pa.array(found)], ["found_row", "key"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for host, rest, gone in zip(batch["host"].to_pylist(), batch["rest"].to_pylist(), batch["gone"].to_pylist()):
+                if gone:
+                    words = np.array(rest.split(" "), dtype=object)
+                    starts = np.flatnonzero(np.isin(_run_keys(host, words, length), gone))
+                    stays = np.ones(len(words), dtype=bool)
+                    stays[(starts[:, None] + np.arange(length)).ravel()] = False
+                    rest = " ".join(words[stays])
+                texts.append(rest)
+            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
+    found = map_arrow(pages.select("row", "host", "rest"), places, "found_row bigint, key bigint").join(repeated, "key").groupBy("found_row").agg(F.collect_list("key").alias("gone"))
+    both = pages.join(found, F.col("row") == F.col("found_row"), "left").select("page_id", "url", "host", "rest", "gone")
+    return map_arrow(both, cut, "page_id bigint, url string, text string")
+
+
 def main_text(pages: DataFrame, run_tokens: int = 8, least_pages: int = 3, group_tokens: int = 200_000) -> DataFrame:
     """``page_id, url, text`` of every page of ``pages`` (page_id, url, html).
 
@@ -148,13 +193,15 @@ def main_text(pages: DataFrame, run_tokens: int = 8, least_pages: int = 3, group
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(rests, pa.string())], ["page_id", "url", "text", "rest"])
 
     # ``rest`` is what repetition has to judge: the text of a page without any in a marked place.
-    parsed = stored(map_arrow(pages, parse, "page_id bigint, url string, text string, rest string"), "page-texts")
+    parsed = stored(map_arrow(pages, parse, "page_id bigint, url string, text string, rest string").withColumn("row", F.monotonically_increasing_id()), "page-texts")
     told = parsed.where("rest is null").select("page_id", "url", "text")
-    open_ = parsed.where("rest is not null").select("page_id", "url", "rest", (F.regexp_count("rest", F.lit(" ")) + 1).alias("tokens"))
+    open_ = parsed.where("rest is not null").select("row", "page_id", "url", "rest", (F.regexp_count("rest", F.lit(" ")) + 1).alias("tokens"))
     open_ = open_.withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)), F.lit("")))
-    groups = open_.groupBy(F.col("host").alias("name")).agg(F.greatest(F.lit(1), F.ceil(F.sum("tokens") / group_tokens)).alias("groups"))
-    dealt = open_.join(groups, F.col("host") == F.col("name")).withColumn("part", F.pmod(F.xxhash64("page_id"), "groups"))
-    judged = dealt.groupBy("host", "part").applyInPandas(_unique_runs(run_tokens, least_pages), "page_id bigint, url string, text string")
+    sizes = stored(open_.groupBy(F.col("host").alias("name")).agg((F.sum("tokens") > group_tokens).alias("large")), "host-sizes")
+    sized = open_.join(sizes, F.col("host") == F.col("name"))
+    judged = sized.where("not large").groupBy("host").applyInPandas(_unique_runs(run_tokens, least_pages), "page_id bigint, url string, text string")
+    if not sizes.where("large").isEmpty():
+        judged = judged.unionByName(_without_repeated_runs(sized.where("large"), run_tokens, least_pages))
     return told.unionByName(judged)
 
 

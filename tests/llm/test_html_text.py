@@ -48,3 +48,15 @@ def test_pages_that_only_seem_to_mark_an_article(rows):
     data = [(i, f"http://h{i}.org", f"<body>{head}<p>The text of page {i}</p></body>") for i, head in enumerate(heads)]
     got = {r.page_id: r.text for r in main_text(rows(data, "page_id long, url string, html string")).collect()}
     assert got == {i: ("x " if i == 2 else "") + f"The text of page {i}" for i in range(len(heads))}
+
+
+def test_runs_on_few_pages_of_a_large_host(rows):
+    """What stands on three of many made-up pages goes, as on a small host; what stands on two stays."""
+    rng = random.Random(7)
+    own = {i: " ".join(str(rng.random()) for _ in range(20)) for i in range(200)}
+    thrice, twice = "Only three pages of this Host hold these words", "Just two pages of this host hold these words"
+    more = {i: thrice for i in (3, 90, 170)} | {i: twice for i in (5, 120)}
+    data = [(i, f"https://h.org/{i}", f"<p>{own[i]}</p><p>{more.get(i, '')}</p>") for i in own]
+    want = own | {i: f"{own[i]} {twice}" for i in (5, 120)}
+    for size in (200_000, 100):
+        assert {r.page_id: r.text for r in main_text(rows(data, "page_id long, url string, html string"), group_tokens=size).collect()} == want
