@@ -9,7 +9,8 @@ a join on fingerprints, and each hit is extended word by word to both sides.
 Items with fewer than ``span`` words are one window as a whole; for each such length all
 runs of that many words serve as fingerprints.
 
-Rows with null or empty texts have no words and never match. Items with a null id mark
+Rows with null or empty texts have no words and never match. Documents with a null id
+count one by one. Items with a null id mark
 words, but can't be named. Repeated items count once for each distinct id. Other columns
 of the inputs are ignored.
 """
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfall.llm.runtime import KeyFilter, map_arrow, stored, table
+from gridfall.llm.runtime import KeyFilter, map_arrow, rows_without_id, stored, table
 from gridfall.llm.words import LETTERS, byte_views, mixed, ngram_hashes, word_hashes
 
 _ITEM_ROWS = "item_id string, n_words int, key bigint, starts array<int>, around array<bigint>"
@@ -90,6 +91,7 @@ def _documents(span: int, seed: int, short: list[int], keep):
     return read
 
 
+@rows_without_id("doc_id")
 def contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10, seed: int = 5) -> DataFrame:
     """One row per document of ``docs`` (doc_id, text): which of its words lie in windows of benchmark items.
 

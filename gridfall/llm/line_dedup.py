@@ -10,7 +10,8 @@ Passages that occur in more than one document are compared byte by byte and stay
 the document with the smallest id. Blank lines belong to the line before.
 
 Short common lines stay. Null texts stay null and empty ones empty. A passage repeated
-within one document alone stays. Other columns pass unchanged.
+within one document alone stays. Rows without an id are documents of their own, after all
+others. Other columns pass unchanged.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfall.llm.runtime import KeyFilter, map_arrow, stored, table
+from gridfall.llm.runtime import KeyFilter, map_arrow, rows_without_id, stored, table
 
 _LINE = re.compile(rb"[^\n]*\n(?:[ \t\r\f\v]*\n)*|[^\n]+")
 
@@ -106,6 +107,7 @@ def _texts(batch: pa.RecordBatch) -> list[bytes | None]:
     return batch["text"].cast(pa.large_binary()).to_pylist()
 
 
+@rows_without_id("doc_id")
 def remove_repeated_passages(docs: DataFrame, least_words: int = 25, lines_each: int = 1) -> DataFrame:
     """``docs`` (doc_id, text and others) with repeated passages cut from ``text``.
 

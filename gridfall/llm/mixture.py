@@ -12,7 +12,7 @@ each group, from the largest document to the smallest, what rounding has taken t
 or too little is carried on, so a source misses its target by a few short documents.
 
 Null or blank texts have size 0 and add nothing. A null source is a source of its own,
-after all others. Repeated texts count each time. Results depend on the rows alone.
+after all others. Repeated texts and rows without an id count each time. Results depend on the rows alone.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridfall.llm.runtime import stored, table
+from gridfall.llm.runtime import rows_without_id, stored, table
 from gridfall.session import ship_package
 
 
@@ -83,6 +83,7 @@ def _round_group(cap: int):
     return round_group
 
 
+@rows_without_id("doc_id")
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), cap: int = 3, group_rows: int = 1000) -> DataFrame:
     """How often the mix takes each document of ``docs`` (doc_id, text, source).
 

@@ -13,7 +13,8 @@ component so far meet, and at last all sets outside the family's largest compone
 compared with all others, so that no link is lost.
 
 Texts shorter than n words are one n-gram as a whole. Null and empty texts have no
-n-grams and no links.
+n-grams and no links. A text without an id is one of its own; a group in which no text has
+an id has a null ``component_id``.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridfall.llm.components import connected_components
-from gridfall.llm.runtime import KeyFilter, map_arrow, stored, table
+from gridfall.llm.runtime import KeyFilter, map_arrow, rows_without_id, stored, table
 from gridfall.llm.words import BLANKS, byte_views, mixed, ngram_hashes, word_hashes
 
 _BITS = 2048
@@ -150,6 +151,7 @@ def _links(blocks: DataFrame, percent: int, rows: int) -> DataFrame:
     return blocks.withColumn("task", F.pmod("block", F.lit(tasks))).groupBy("task").applyInPandas(_link_blocks(percent), "a bigint, b bigint")
 
 
+@rows_without_id("doc_id", "component_id")
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block_rows: int = 256) -> DataFrame:
     """Groups of similar texts of ``docs`` (doc_id, text): ``doc_id, n_grams, component_id``.
 

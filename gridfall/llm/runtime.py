@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridfall.session import shared_dir, ship_package
@@ -34,6 +35,37 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def rows_without_id(*columns: str) -> Callable:
+    """Let an operator treat each row with a null ``doc_id`` as a document of its own.
+
+    The operator's first DataFrame gets ids in such rows, after all others. In the result
+    they are null again, in each of ``columns``.
+    """
+
+    def decorate(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(operator)
+        def run(*args, **kwargs) -> DataFrame:
+            at = next(i for i, x in enumerate(args) if isinstance(x, DataFrame))
+            docs = args[at]
+            if docs.where("doc_id is null").isEmpty():
+                return operator(*args, **kwargs)
+            last = docs.agg(F.max("doc_id")).first()[0]
+            last = -1 if last is None else last
+            # Numbers without gaps, as there may be little room above ids that are hashes.
+            held = stored(docs.where("doc_id is null").withColumn("doc_id", F.monotonically_increasing_id()), "rows-without-id")
+            task = F.shiftright("doc_id", 33)
+            tasks = held.groupBy(task.alias("task")).agg(F.count("*").alias("rows"))
+            tasks = stored(tasks.select("task", (F.sum("rows").over(Window.orderBy("task")) - F.col("rows")).alias("before")), "rows-before")  # one row per task
+            number = F.lit(last) + 1 + F.col("before") + F.col("doc_id").bitwiseAND(F.lit((1 << 33) - 1))
+            named = held.join(tasks, task == F.col("task")).withColumn("doc_id", number).select(docs.columns)
+            found = operator(*args[:at], docs.where("doc_id is not null").unionByName(named), *args[at + 1 :], **kwargs)
+            return found.withColumns({c: F.when(F.col(c) <= last, F.col(c)).cast(docs.schema["doc_id"].dataType) for c in columns})
+
+        return run
+
+    return decorate
+
+
 class KeyFilter:
     """A bitmap of fixed size that says whether a 64-bit key may occur in a column.
 

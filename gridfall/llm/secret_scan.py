@@ -7,7 +7,8 @@ the candidates, and only there the expression itself runs. A rule without a mand
 trigram runs over all texts.
 
 All of it is DataFrame expressions. Places are counted in code points, ends exclusive.
-Null and empty texts have no spans. Each document counts on its own, repeated or not.
+Null and empty texts have no spans. Each document counts on its own, repeated or not,
+with an id or without.
 """
 
 from __future__ import annotations
@@ -124,9 +125,10 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + SERVICE
     ``spans`` has ``start, number, end, kind`` (``number`` is the rule's place in
     ``rules``), ordered by start and then by rule.
     """
-    docs = docs.select("doc_id", "text")
-    known = candidates(docs, rules).withColumnRenamed("doc_id", "candidate_id")
-    both = docs.join(known, F.col("doc_id") == F.col("candidate_id"), "left")
+    # Texts without an id are indexed by a hash. Should two share one, both are searched for what either may hold.
+    name = F.coalesce("doc_id", F.xxhash64("text"))
+    known = candidates(docs.select(name.alias("doc_id"), "text"), rules).withColumnRenamed("doc_id", "candidate_id")
+    both = docs.select("doc_id", "text").join(known, name == F.col("candidate_id"), "left")
     none = F.array().cast("array<struct<start: bigint, number: int, end: bigint, kind: string>>")
     found = []
     for number, rule in enumerate(rules):
