@@ -27,7 +27,7 @@ from gridfall.llm.words import BLANKS, word_hashes
 
 #: Stands for the end of a text among the hashes of words.
 END = np.uint64(0x5851F42D4C957F2D)
-_SLICE_BYTES = 8_000_000
+_SLICE_BYTES = 2_000_000
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.int64)
 
 
