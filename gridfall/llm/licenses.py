@@ -26,23 +26,25 @@ from gridfall.llm.words import LETTERS, byte_views
 #: Phrases whose words mark a license wherever they stand in a row.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Short notices, found also with errors: text, label, most edits.
+#: Short notices, found also with errors: text, label, most edits, and the words that must stand
+#: exactly because they tell one license from another.
 NOTICES = [
-    ("licensed under the apache license version 2 0", "apache", 4),
-    ("released under the mit license", "mit", 2),
-    ("permission is hereby granted free of charge to any person obtaining a copy", "mit", 6),
-    ("licensed under the gnu general public license", "gpl", 4),
-    ("gnu lesser general public license", "lgpl", 2),
-    ("gnu affero general public license", "agpl", 2),
-    ("mozilla public license", "mpl", 2),
-    ("eclipse public license", "epl", 2),
-    ("redistribution and use in source and binary forms with or without modification", "bsd", 6),
-    ("permission to use copy modify and or distribute this software for any purpose", "isc", 6),
-    ("licensed under cc by nc", "cc-by-nc", 1),
-    ("licensed under cc by sa", "cc-by-sa", 1),
-    ("licensed under cc by 4 0", "cc-by", 0),
-    ("creative commons attribution", "cc-by", 2),
-    ("this is free and unencumbered software released into the public domain", "unlicense", 5),
+    ("licensed under the apache license version 2 0", "apache", 4, "apache"),
+    ("released under the mit license", "mit", 2, "mit"),
+    ("permission is hereby granted free of charge to any person obtaining a copy", "mit", 6, ""),
+    ("licensed under the gnu general public license", "gpl", 4, "gnu general"),
+    ("gnu lesser general public license", "lgpl", 2, "lesser"),
+    ("gnu affero general public license", "agpl", 2, "affero"),
+    ("mozilla public license", "mpl", 2, "mozilla"),
+    ("eclipse public license", "epl", 2, "eclipse"),
+    ("redistribution and use in source and binary forms with or without modification", "bsd", 6, ""),
+    ("permission to use copy modify and or distribute this software for any purpose", "isc", 6, ""),
+    ("licensed under cc by nc", "cc-by-nc", 1, "cc by nc"),
+    ("licensed under cc by nd", "cc-by-nd", 1, "cc by nd"),
+    ("licensed under cc by sa", "cc-by-sa", 1, "cc by sa"),
+    ("licensed under cc by 4 0", "cc-by", 0, ""),
+    ("creative commons attribution", "cc-by", 2, ""),
+    ("this is free and unencumbered software released into the public domain", "unlicense", 5, ""),
 ]
 
 _SPACED = np.where(LETTERS.inside, np.arange(256) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90)), 32).astype(np.uint8).tobytes()
@@ -59,13 +61,21 @@ def pieces(notice: str, edits: int) -> list[tuple[int, str]]:
     return [(a, notice[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+def notice_pattern(text: str, edits: int, exact: str) -> regex.Pattern:
+    """Matches ``text`` between spaces with up to ``edits`` edits on each side of ``exact``, and none in it."""
+    fuzzy = lambda part: f"(?:{regex.escape(part, literal_spaces=True)}){{e<={edits}}}" if part else ""
+    before, _, after = text.partition(exact) if exact else (text, "", "")
+    key = f"(?<= ){regex.escape(exact, literal_spaces=True)}(?= )" if exact else ""
+    return regex.compile(f"(?b)(?<= ){fuzzy(before)}{key}{fuzzy(after)}(?= )")
+
+
 class NoticeFinder:
     """Finds phrases and notices in one text at a time."""
 
-    def __init__(self, phrases: dict[str, str], notices: list[tuple[str, str, int]]):
-        self.notices = [(len(text), label, edits, regex.compile(f"(?b)(?<= )(?:{regex.escape(text, literal_spaces=True)}){{e<={edits}}}(?= )")) for text, label, edits in notices]
+    def __init__(self, phrases: dict[str, str], notices: list[tuple[str, str, int, str]]):
+        self.notices = [(len(text), label, edits, notice_pattern(text, edits, exact)) for text, label, edits, exact in notices]
         seeds: dict[str, list] = {f" {phrase} ": [(label, None)] for phrase, label in phrases.items()}
-        for number, (text, _, edits) in enumerate(notices):
+        for number, (text, _, edits, _) in enumerate(notices):
             for place, piece in pieces(text, edits):
                 seeds.setdefault(piece, []).append((number, place))
         self.seeds = ahocorasick.Automaton()
@@ -80,7 +90,8 @@ class NoticeFinder:
             if len(self.checked) > 10_000:
                 self.checked.clear()
             match = self.notices[number][3].search(around)
-            self.checked[number, around] = match and (match.start(), match.end(), sum(match.fuzzy_counts))
+            edits = sum(match.fuzzy_counts) if match else 0
+            self.checked[number, around] = (match.start(), match.end(), edits) if match and edits <= self.notices[number][2] else None
         return self.checked[number, around]
 
     def find(self, text: np.ndarray) -> dict:
@@ -111,7 +122,7 @@ class NoticeFinder:
         }
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str, int]] = NOTICES) -> DataFrame:
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str, int, str]] = NOTICES) -> DataFrame:
     """Licenses named in each document of ``docs`` (doc_id, text).
 
     Returns ``doc_id, n_words, n_base`` (places of phrases), ``first_word, last_word``

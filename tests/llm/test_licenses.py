@@ -22,12 +22,12 @@ def test_phrases_match_brute_force(rows):
 
 
 def test_notices_with_edits(rows):
-    """Every notice is found with as many random edits as it allows, and where it stands."""
+    """Every notice is found with as many random edits as it allows beside its exact words, and where it stands."""
     rng, docs, labels = random.Random(2), [], {}
     for i in range(150):
-        text, label, edits = NOTICES[i % len(NOTICES)]
-        chars = list(text)
-        for at in rng.sample(range(1, len(chars) - 1), edits):
+        text, label, edits, exact = NOTICES[i % len(NOTICES)]
+        chars, key = list(text), text.find(exact) if exact else len(text) + 1
+        for at in rng.sample([x for x in range(1, len(chars) - 1) if not key - 1 <= x <= key + len(exact)], edits):
             chars[at] = rng.choice("xyz")
         docs.append((i, f"Some words first. {''.join(chars).capitalize()}!\nAnd more."))
         labels[i] = label
@@ -36,3 +36,12 @@ def test_notices_with_edits(rows):
         assert any(s.label == labels[r.doc_id] and s.first <= 3 < s.end for s in r.spans), r
         assert 0 < r.score <= 1
     assert scan_licenses(rows([(1, "No notice stands here, only plain words about a public garden.")], "doc_id long, text string").limit(1)).first().labels == []
+
+
+def test_similar_licenses_are_told_apart(rows):
+    named = {
+        "licensed under CC BY-ND": ["cc-by-nd"], "Licensed undr CC BY-NC.": ["cc-by-nc"], "Released under the MPL license": [], "Released undr the MIT licence": ["mit"],
+        "Released under the smit license": [], "GNU Lesser General Public License": ["gpl", "lgpl"], "gnu lesser generl public license": ["lgpl"],
+    }
+    found = scan_licenses(rows(list(enumerate(named)), "doc_id long, text string")).collect()
+    assert {list(named)[r.doc_id]: r.labels for r in found} == named
