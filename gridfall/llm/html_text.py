@@ -39,17 +39,24 @@ _MARKUP = re.compile(
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ASIDE = frozenset("nav footer aside form button dialog menu".split())
+#: Elements that end an open paragraph.
+_BLOCKS = frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section table ul".split())
+#: Names such as with-sidebar tell of a neighbour, not of the element itself.
 _ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|footer|header|masthead|cookies?|consent|notice|alert|"
+    r"(?:^|(?<!\bwith)(?<!\bwithout)(?<!\bno)(?<!\bhas)(?<!\bhide)(?<!\bshow)[_-]|\s)(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|footer|header|masthead|cookies?|consent|notice|alert|"
     r"comments?|replies|share|sharing|social|subscribe|newsletter|signup|login|search|related|complementary|contentinfo|popup|modal)(?=$|[\s_-])",
     re.IGNORECASE,
 )
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+_MARKED = re.compile(r"<(?:article|main)\b(?!-)", re.IGNORECASE)
 _MAIN_ROLE = re.compile(r"""(?:^|\s)role\s*=\s*["']?main\b""", re.IGNORECASE)
 
 
-def blocks_of(html: str) -> tuple[list[str], list[str]]:
-    """The text blocks inside the marked main text, and those neither there nor set aside."""
+def blocks_of(html: str, wrappers: bool = False) -> tuple[list[str], list[str]]:
+    """The text blocks inside the marked main text, and those neither there nor set aside.
+
+    With ``wrappers``, an element's name doesn't set aside a marked main text within it.
+    """
     blocks: dict[bool, list[str]] = {True: [], False: []}
     held: list[str] = []
     open_: list[tuple[str, bool, bool]] = []  # tag, in main text, set aside
@@ -62,6 +69,16 @@ def blocks_of(html: str) -> tuple[list[str], list[str]]:
                 blocks[main].append(text)
             held.clear()
 
+    def end_paragraph(name: str) -> tuple[bool, bool]:
+        """A block ends the paragraph that it stands in, with the inline elements there."""
+        if name in _BLOCKS:
+            depth = len(open_) - 1
+            while depth >= 0 and open_[depth][0] in _INLINE:
+                depth -= 1
+            if depth >= 0 and open_[depth][0] == "p":
+                del open_[depth:]
+        return open_[-1][1:] if open_ else (False, False)
+
     for tag in _MARKUP.finditer(html):
         if tag.start() > at and not aside:
             text = html[at : tag.start()]
@@ -79,11 +96,10 @@ def blocks_of(html: str) -> tuple[list[str], list[str]]:
                     del open_[depth:]
                     break
         elif name not in _VOID and not tag[4].endswith("/"):
-            if name == "p" and any(x[0] == "p" for x in open_[-8:]):  # a paragraph ends the one before
-                while open_.pop()[0] != "p":
-                    pass
-                main, aside = open_[-1][1:] if open_ else (False, False)
+            main, aside = end_paragraph(name)
             names = " ".join(x.strip("\"'") for x in _NAMES.findall(tag[4])) if tag[4] else ""
+            if wrappers and name in ("article", "main"):
+                aside = any(x[0] in _ASIDE for x in open_)
             set_aside = aside or name in _ASIDE or name == "header" and not main or name != "body" and bool(names and _ASIDE_NAMES.search(names))
             open_.append((name, main or name in ("article", "main") or bool(names and _MAIN_ROLE.search(tag[4])), set_aside))
         main, aside = open_[-1][1:] if open_ else (False, False)
@@ -187,7 +203,10 @@ def main_text(pages: DataFrame, run_tokens: int = 8, least_pages: int = 3, group
         for batch in batches:
             texts, rests = [], []
             for html in batch["html"]:
-                text, rest = (" ".join(blocks) for blocks in blocks_of(html.as_py() or ""))
+                html = html.as_py() or ""
+                text, rest = (" ".join(blocks) for blocks in blocks_of(html))
+                if not text and _MARKED.search(html):  # perhaps all of it stands in an element named after its sidebar
+                    text = " ".join(blocks_of(html, wrappers=True)[0])
                 texts.append(text)
                 rests.append(None if text or not rest else rest)
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(rests, pa.string())], ["page_id", "url", "text", "rest"])

@@ -60,3 +60,18 @@ def test_runs_on_few_pages_of_a_large_host(rows):
     want = own | {i: f"{own[i]} {twice}" for i in (5, 120)}
     for size in (200_000, 100):
         assert {r.page_id: r.text for r in main_text(rows(data, "page_id long, url string, html string"), group_tokens=size).collect()} == want
+
+
+def test_wrappers_comments_and_open_paragraphs(rows):
+    """Made-up pages whose wrappers are named after a sidebar, or whose paragraphs aren't closed."""
+    cases = [
+        ('<div class="content with-sidebar"><article>Main text</article></div>', "Main text"),
+        ('<main><div class="layout no-sidebar">Main text</div></main>', "Main text"),
+        ('<div class="sidebar-right"><article>Main text</article><div class="sidebar">Side</div></div>', "Main text"),
+        ('<article><p>One<div class="comments"><p>a comment</p></div><p>Two</article>', "One Two"),
+        ('<article><p>One <b>b<aside><p>Side</aside><p>Two<ul><li>x<li>y</ul></article>', "One b Two x y"),
+        ('<article><p>One</p></article><div class="sidebar"><article>Read more</article></div>', "One"),
+    ]
+    data = [(i, f"http://h{i}.org", f"<body>{html}</body>") for i, (html, _) in enumerate(cases)]
+    got = {r.page_id: r.text for r in main_text(rows(data, "page_id long, url string, html string")).collect()}
+    assert got == {i: text for i, (_, text) in enumerate(cases)}
