@@ -130,7 +130,7 @@ def _normalisers(spark: SparkSession, model: LogBilinear) -> np.ndarray:
     return np.frombuffer(b"".join(found["logs"].to_pylist()), dtype=np.float32).reshape(count, count)
 
 
-def score_texts(docs: DataFrame, training: Column, words: int = 768, kinds: int = 256, rounds: int = 3, shared_words: int = 1 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, words: int = 768, kinds: int = 256, rounds: int = 3, shared_words: int = 1 << 18) -> DataFrame:
     """Log-probabilities (base 10) of all texts of ``docs`` (doc_id, text).
 
     ``training`` picks the rows to learn from; null counts as no. Tokens are runs without white
