@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridfall import tables
 from gridfall.operators import imagery as I
-from gridfall.session import job_dir, shared_dir
+from gridfall.session import job_dir
 from gridfall.sources import files as FS
 from gridfall.sources import sinks
 
@@ -76,7 +76,7 @@ def quarantine_rain_files(spark: SparkSession, data_dir: str, out_dir: str | Non
     and reason to ``<out_dir>/quarantine`` (Parquet, replaced on rerun)."""
     files = rain_files(spark, data_dir)
     status = FS.quarantine_status(files)
-    out_dir = out_dir or shared_dir(spark, "rain_files")
+    out_dir = out_dir or job_dir(spark, "rain-files", data_dir)
     bad = status.where(F.col("status") != "ok").join(files.select("path", "content"), "path")
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return status.select("path", "status", "ts")
@@ -88,7 +88,7 @@ def stack_bands(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Stacked scenes; scenes that lack a band or have unequal grids are written with the
     reason to ``<out_dir>/stack_quarantine``."""
     bands = FS.read_band_files(band_files(spark, data_dir))
-    out_dir = out_dir or shared_dir(spark, "imagery")
+    out_dir = out_dir or job_dir(spark, "imagery", data_dir)
     I.stack_quarantine(bands).write.mode("overwrite").parquet(f"{out_dir}/stack_quarantine")
     return I.stack_bands(bands)
 
@@ -129,7 +129,7 @@ def render_png_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = N
     colored = I.classify_colors(I.ndvi(I.mask_clouds(stacked)), ramp_spec(spark, data_dir, ramp_id))
     sized = colored.join(stacked.select("scene_id", "cols", "rows"), "scene_id")
     pngs = I.render_png(sized, ["scene_id"], F.col("cols"), F.col("rows"))
-    out_dir = out_dir or shared_dir(spark, "imagery")
+    out_dir = out_dir or job_dir(spark, "imagery", data_dir)
     target = pngs.withColumn("path", F.concat(F.lit(f"{out_dir}/png/"), F.col("scene_id"), F.lit(".png")))
     sinks.write_files(target, "path", "png", ["scene_id"]).count()
     return pngs

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 import weakref
 
 from pyspark.sql import SparkSession
@@ -51,12 +52,17 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "gridfall", *parts]) if parts else root + "/gridfall"
 
 
-def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """The folder of a job's results over one catalog folder: the same on every run, so a
-    rerun replaces what the last one wrote."""
+def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder of a job over one catalog folder, the same on every run: for streams, which
+    resume, and for stored catalogs, which keep versions."""
     return shared_dir(spark, f"{job}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}")
 
 
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A new folder for one run of a job, so that results of earlier runs stay readable."""
+    return f"{job_root(spark, job, data_dir)}/{uuid.uuid4().hex}"
+
+
 def local_path(uri: str) -> str:
     """Strip a ``file:`` scheme so that Python code on an executor can open the path."""
     if uri.startswith("file://"):

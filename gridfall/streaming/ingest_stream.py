@@ -22,7 +22,7 @@ from gridfall.operators import warp as W
 from gridfall.operators.tiles import first_values
 from gridfall.plans.file_queries import MERCATOR_PREFIX, rain_files
 from gridfall.plans.jobs import INGEST_MODES, run_scenes
-from gridfall.session import job_dir
+from gridfall.session import job_root
 from gridfall.sources import files as FS
 
 TILE_COLUMNS = ["run", "ts", "tile_col", "tile_row", "cells"]
@@ -78,6 +78,6 @@ def run_layouts(files: DataFrame, tile_size: int) -> DataFrame:
 def stream_ingest_rain_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The rainfall files of ``data_dir`` as a stream into one tiled layer for each run, kept
     under ``root``. The layouts are measured on the first call and stay as they are."""
-    root = root or job_dir(spark, "ingest-stream", data_dir)
+    root = root or job_root(spark, "ingest-stream", data_dir)
     run_layouts(rain_files(spark, data_dir), INGEST_MODES["local"][0]).write.mode("ignore").parquet(f"{root}/layout.parquet")
     return run_ingest_stream(spark, data_dir, tables.load(spark, root, "layout"), root)
