@@ -7,14 +7,20 @@ west with a window, and by the even-odd rule the cells between the 1st and 2nd,
 cells times edges, and no group is larger than the crossings of one zone on one row.
 
 Zone cells are then folded into one index array per (zone, tile), the *zone mask*, and
-joined to the dated tiles on the tile key. The zone test never depends on time, so it
-runs once per zone and tile, and only in-zone values travel further.
+joined to the tiles on the tile key. The zone test never depends on time, so it runs once per
+zone and tile.
+
+Statistics over time first fold each month's days of a tile into one row, with running sums
+along the tile's rows. A zone's sum then costs two lookups for each run of its cells, and a
+tile key that has many days meets the zones once a month.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridfall.functions.geo import month_start, year_bounds
@@ -138,19 +144,80 @@ def _summary(zv: DataFrame, group_cols: list[str]) -> DataFrame:
     ).withColumn("mean_value", F.try_divide(F.col("sum_value"), F.col("n_cells")))
 
 
-def zonal_max(zv: DataFrame) -> DataFrame:
-    return _summary(zv, ZONE_ID).select(*ZONE_ID, "max_value")
+def zone_spans(masks: DataFrame, layers: DataFrame) -> DataFrame:
+    """``masks`` as runs of cells within a tile's rows: ``spans`` of places (``first``, ``end``) in
+    the running sums of :func:`monthly_summaries`, which have one more place a row than cells."""
+    t, idx = F.col("tile_size"), F.col("idx")
+    row = lambda i: F.floor(i / t).cast("int")
+    firsts = F.filter(idx, lambda i, k: (k == 0) | (F.get(idx, k - 1) != i - 1) | (i % t == 0))
+    lasts = F.filter(idx, lambda i, k: F.get(idx, k + 1).isNull() | (F.get(idx, k + 1) != i + 1) | (i % t == t - 1))
+    sized = masks.join(layer_meta(layers).select("layer", "zoom", "tile_size"), LAYER_ID)
+    places = F.arrays_zip(F.transform(firsts, lambda i: i + row(i)).alias("first"), F.transform(lasts, lambda i: i + row(i) + 1).alias("end"))
+    return sized.select(*ZONE_ID, "tile_col", "tile_row", "idx", places.alias("spans"))
+
+
+def _running(cells: np.ndarray) -> np.ndarray:
+    """Sums of the cells before each place of a square tile's rows, the end of the row included."""
+    side = math.isqrt(len(cells))
+    sums = np.zeros((side, side + 1))
+    np.cumsum(cells.reshape(side, side), axis=1, out=sums[:, 1:])
+    return sums.ravel()
+
+
+def _add_extreme_day(held: np.ndarray | None, cells: np.ndarray) -> np.ndarray:
+    """Sums, valid days and the largest value of every cell."""
+    valid = ~np.isnan(cells)
+    day = np.stack([np.where(valid, cells, 0.0), valid, np.where(valid, cells, -np.inf)])
+    return day if held is None else np.stack([held[0] + day[0], held[1] + day[1], np.maximum(held[2], day[2])])
+
+
+def monthly_summaries(current: DataFrame) -> DataFrame:
+    """What zonal statistics need of each month and tile key.
+
+    ``largest`` and ``means`` hold each cell's largest value and mean. Running sums along the
+    tile's rows tell the sum of any run of cells from two places: ``days_before`` and
+    ``sum_before`` of all valid values, ``cells_before`` and ``mean_before`` of the means."""
+    def finish(held: np.ndarray) -> list[np.ndarray]:
+        total, n, largest = held
+        mean = total / np.maximum(n, 1)
+        return [np.where(n > 0, largest, np.nan), np.where(n > 0, mean, np.nan), *map(_running, (n, total, n > 0, mean))]
+
+    dated = current.withColumn("month", month_start(F.col("ts")))
+    names = ("largest", "means", "days_before", "sum_before", "cells_before", "mean_before")
+    return fold_tiles(dated, ["layer", "zoom", "month", "tile_col", "tile_row"], "ts", _add_extreme_day, finish, names)
+
 
+def _in_zones(months: DataFrame, spans: DataFrame) -> DataFrame:
+    return months.join(spans, [*LAYER_ID, "tile_col", "tile_row"])
 
-def zonal_mean(zv: DataFrame) -> DataFrame:
-    return _summary(zv, ZONE_ID).select(*ZONE_ID, "n_cells", "mean_value")
 
+def _between(running: str) -> Column:
+    """The sum over a zone's cells in a tile: two lookups for each span."""
+    return F.aggregate("spans", F.lit(0.0), lambda acc, s: acc + F.get(F.col(running), s["end"]) - F.get(F.col(running), s["first"]))
 
-def zonal_mean_for_year(current: DataFrame, masks: DataFrame, year: int = 2012) -> DataFrame:
+
+def _largest(values: str) -> Column:
+    return F.array_max(F.transform("idx", lambda i: F.get(F.col(values), i)))
+
+
+def _counted_mean(rows: DataFrame, keys: list[str], count: str, total: str) -> DataFrame:
+    sums = rows.select(*keys, _between(count).alias("n"), _between(total).alias("s")).groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    return sums.select(*keys, F.round("n").cast("long").alias("n_cells"), F.try_divide("s", "n").alias("mean_value"))
+
+
+def zonal_max(months: DataFrame, spans: DataFrame) -> DataFrame:
+    """Largest valid value of each zone, from :func:`monthly_summaries` and :func:`zone_spans`."""
+    return _in_zones(months, spans).groupBy(*ZONE_ID).agg(F.max(_largest("largest")).alias("max_value"))
+
+
+def zonal_mean(months: DataFrame, spans: DataFrame) -> DataFrame:
+    return _counted_mean(_in_zones(months, spans), ZONE_ID, "days_before", "sum_before")
+
+
+def zonal_mean_for_year(current: DataFrame, spans: DataFrame, year: int = 2012) -> DataFrame:
     start, end = year_bounds(year)
     in_year = current.where((F.col("ts") >= start) & (F.col("ts") < end))
-    zv = zone_tile_values(in_year, masks)
-    return _summary(zv, ZONE_ID).select(*ZONE_ID, F.lit(year).alias("year"), "n_cells", "mean_value")
+    return zonal_mean(monthly_summaries(in_year), spans).select(*ZONE_ID, F.lit(year).alias("year"), "n_cells", "mean_value")
 
 
 def zonal_summary_by_key(zv: DataFrame, key=None, name: str = "year") -> DataFrame:
@@ -246,35 +313,26 @@ def composite_tiles(composite: DataFrame, layers: DataFrame) -> DataFrame:
     return assemble_tiles(keyed.select(*keys, F.col("i").alias("idx"), "value"), keys, tiles)
 
 
-def _zone_months(zv: DataFrame) -> DataFrame:
-    """The monthly mean ``c`` of every cell of every zone."""
-    cells = zv.select(
-        *ZONE_ID, month_start(F.col("ts")).alias("month"), "tile_col", "tile_row",
-        F.inline(F.arrays_zip(F.col("idx").alias("i"), F.col("vals").alias("v"))),
-    )
-    return cells.groupBy(*ZONE_ID, "month", "tile_col", "tile_row", "i").agg(F.avg("v").alias("c"))
-
-
-def zonal_series(zv: DataFrame, layers: DataFrame) -> DataFrame:
-    """Per zone and month: count, max and mean of the per-cell monthly means of the
-    zone's cells (composites first, then the zone)."""
-    return _zone_months(zv).groupBy(*ZONE_ID, "month").agg(
-        F.count("c").alias("n_cells"), F.max("c").alias("max_value"), F.avg("c").alias("mean_value")
-    )
+def zonal_series_max(months: DataFrame, spans: DataFrame) -> DataFrame:
+    """Per zone and month, the largest of its cells' monthly means."""
+    series = _in_zones(months, spans).groupBy(*ZONE_ID, "month").agg(F.max(_largest("means")).alias("max_value"))
+    return series.orderBy(*ZONE_ID, "month")
 
 
-def zonal_series_max(zv: DataFrame, layers: DataFrame) -> DataFrame:
-    return zonal_series(zv, layers).select(*ZONE_ID, "month", "max_value").orderBy(*ZONE_ID, "month")
+def zonal_monthly_means(months: DataFrame, spans: DataFrame) -> DataFrame:
+    """Per zone and month, the number of cells with a value and the mean of their monthly means."""
+    return _counted_mean(_in_zones(months, spans), [*ZONE_ID, "month"], "cells_before", "mean_before")
 
 
-def zonal_series_mean(zv: DataFrame, layers: DataFrame) -> DataFrame:
-    return zonal_series(zv, layers).select(*ZONE_ID, "month", "n_cells", "mean_value").orderBy(*ZONE_ID, "month")
+def zonal_series_mean(months: DataFrame, spans: DataFrame) -> DataFrame:
+    return zonal_monthly_means(months, spans).orderBy(*ZONE_ID, "month")
 
 
-def zonal_series_quantiles(zv: DataFrame) -> DataFrame:
+def zonal_series_quantiles(months: DataFrame, spans: DataFrame) -> DataFrame:
     """The mean series with the 10, 50 and 90 percent quantiles of the same cell values, from
     a sketch with a rank error below one percent."""
-    series = _zone_months(zv).groupBy(*ZONE_ID, "month").agg(
+    cells = _in_zones(months, spans).select(*ZONE_ID, "month", F.explode(F.transform("idx", lambda i: F.get(F.col("means"), i))).alias("c"))
+    series = cells.groupBy(*ZONE_ID, "month").agg(
         F.count("c").alias("n_cells"), F.avg("c").alias("mean_value"), F.percentile_approx("c", [0.1, 0.5, 0.9], 1000).alias("q")
     )
     quantiles = [F.get("q", F.lit(i)).alias(name) for i, name in enumerate(("q10", "q50", "q90"))]

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfall import tables
+from gridfall.functions.geo import month_start
+from gridfall.operators import aggregates as A
 from gridfall.operators import points as P
 from gridfall.operators import resample as R
 from gridfall.operators import stats as S
@@ -173,19 +175,22 @@ def where_intersects(spark: SparkSession, data_dir: str) -> DataFrame:
     return Z.where_intersects(current, zones, parsed, layers)
 
 
+def _monthly_zones(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    current, masks, layers = _zone_values(spark, data_dir)
+    return Z.monthly_summaries(current), Z.zone_spans(masks, layers)
+
+
 def zonal_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    current, masks, _ = _zone_values(spark, data_dir)
-    return Z.zonal_max(Z.zone_tile_values(current, masks))
+    return Z.zonal_max(*_monthly_zones(spark, data_dir))
 
 
 def zonal_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    current, masks, _ = _zone_values(spark, data_dir)
-    return Z.zonal_mean(Z.zone_tile_values(current, masks))
+    return Z.zonal_mean(*_monthly_zones(spark, data_dir))
 
 
 def zonal_mean_for_year(spark: SparkSession, data_dir: str, year: int = 2012) -> DataFrame:
-    current, masks, _ = _zone_values(spark, data_dir)
-    return Z.zonal_mean_for_year(current, masks, year)
+    current, masks, layers = _zone_values(spark, data_dir)
+    return Z.zonal_mean_for_year(current, Z.zone_spans(masks, layers), year)
 
 
 def zonal_summary_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,18 +204,24 @@ def monthly_composite(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def zonal_series_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    current, masks, layers = _zone_values(spark, data_dir)
-    return Z.zonal_series_max(Z.zone_tile_values(current, masks), layers)
+    return Z.zonal_series_max(*_monthly_zones(spark, data_dir))
 
 
 def zonal_series_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    current, masks, layers = _zone_values(spark, data_dir)
-    return Z.zonal_series_mean(Z.zone_tile_values(current, masks), layers)
+    return Z.zonal_series_mean(*_monthly_zones(spark, data_dir))
 
 
 def zonal_series_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Z.zonal_series_quantiles(*_monthly_zones(spark, data_dir))
+
+
+def zonal_rain_histogram(spark: SparkSession, data_dir: str, limits: tuple[float, ...] = A.RAIN_CLASSES) -> DataFrame:
+    """How many daily values of each zone's cells fall into each class of rainfall, by month."""
     current, masks, _ = _zone_values(spark, data_dir)
-    return Z.zonal_series_quantiles(Z.zone_tile_values(current, masks))
+    counts = A.aggregate_zones(Z.zone_tile_values(current, masks), A.histogram(limits), {"month": month_start(F.col("ts"))})
+    counts = counts.withColumn("counts", F.transform("result", lambda n: n.cast("long")))
+    total = F.aggregate("counts", F.lit(0).cast("long"), lambda acc, n: acc + n)
+    return counts.select(*Z.ZONE_ID, "month", total.alias("n_values"), "counts")
 
 
 # ---- regridding ---------------------------------------------------------------------

@@ -35,7 +35,7 @@ SERIES_SCHEMA = (
 SERIES_COLUMNS = ["zone_id", "layer", "zoom", "month", "n_cells", "mean_value"]
 
 
-def _update(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, layers: DataFrame, masks: DataFrame,
+def _update(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, layers: DataFrame, spans: DataFrame,
             log_schema) -> None:
     log_dir, out_dir = f"{root}/log", f"{root}/series"
     stamped = batch.withColumn("month", month_start(F.col("ts"))).withColumn("batch", F.lit(batch_id))
@@ -45,7 +45,7 @@ def _update(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, lay
     log = spark.read.schema(log_schema.add("month", "date").add("batch", "long")).parquet(log_dir)
     affected = log.join(touched, ["layer", "zoom", "month"], "left_semi").drop("month", "batch")
     current = T.merge_tile_rewrites(affected, layers)
-    series = Z.zonal_series(Z.zone_tile_values(current, masks), layers)
+    series = Z.zonal_monthly_means(Z.monthly_summaries(current), spans)
     (series.select("zone_id", "n_cells", "mean_value", "layer", "zoom", "month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("layer", "zoom", "month").parquet(out_dir))
@@ -57,21 +57,22 @@ def run_zonal_series_stream(spark: SparkSession, tiles_dir: str, layers: DataFra
     and return the result table. Calling it again with the same ``root`` resumes from
     the checkpoint and only processes new files."""
     log_schema = spark.read.parquet(f"{tiles_dir.rstrip('/')}/{tiles_glob}").schema
-    masks = Z.zone_masks(Z.cells_in_zones(zones, ZS.read_zones(zones), layers), layers).cache()
+    masks = Z.zone_masks(Z.cells_in_zones(zones, ZS.read_zones(zones), layers), layers)
+    spans = Z.zone_spans(masks, layers).cache()
     stream = (
         spark.readStream.schema(log_schema).option("pathGlobFilter", tiles_glob)
         .option("maxFilesPerTrigger", max_files).parquet(tiles_dir)
     )
     query = (
         stream.writeStream.foreachBatch(
-            lambda b, i: _update(spark, b, i, root, layers, masks, _copy_schema(log_schema))
+            lambda b, i: _update(spark, b, i, root, layers, spans, _copy_schema(log_schema))
         )
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    masks.unpersist()
+    spans.unpersist()
     return spark.read.schema(SERIES_SCHEMA).parquet(f"{root}/series").select(*SERIES_COLUMNS)
 
 

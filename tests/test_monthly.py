@@ -2,9 +2,10 @@
 
 import datetime as dt
 
-from gridfall.operators.zonal import compare_with_normal, zonal_series_quantiles
+from gridfall.operators.zonal import compare_with_normal, monthly_summaries, zonal_series_quantiles
 from gridfall.plans.catalog_queries import resample_to_layer
 from gridfall.plans.layer_queries import resample_bilinear
+from gridfall.sources.catalog import read_attributes
 
 
 def test_ratio_to_normal(spark):
@@ -21,10 +22,11 @@ def test_ratio_to_normal(spark):
 def test_quantiles_of_cell_means(spark):
     """Cell k of a hundred has the monthly mean k; one zone holds NoData alone."""
     days = [dt.datetime(2012, 1, d, 12) for d in (1, 2)]
-    rows = [(1, "a", 0, day, 0, 0, list(range(100)), [float(k + shift) for k in range(100)]) for day, shift in zip(days, (-1, 1))]
-    rows.append((2, "a", 0, days[0], 0, 0, [0], [None]))
-    values = spark.createDataFrame(rows, "zone_id bigint, layer string, zoom int, ts timestamp_ntz, tile_col int, tile_row int, idx array<int>, vals array<double>")
-    full, empty = zonal_series_quantiles(values).collect()
+    rows = [("a", 0, day, 0, 0, [float(k + shift) for k in range(100)]) for day, shift in zip(days, (-1, 1))]
+    rows.append(("a", 0, days[0], 1, 0, [None] * 100))
+    tiles = spark.createDataFrame(rows, "layer string, zoom int, ts timestamp_ntz, tile_col int, tile_row int, cells array<double>")
+    zones = spark.createDataFrame([(1, "a", 0, 0, 0, list(range(100))), (2, "a", 0, 1, 0, [0])], "zone_id bigint, layer string, zoom int, tile_col int, tile_row int, idx array<int>")
+    full, empty = zonal_series_quantiles(monthly_summaries(tiles), zones).collect()
     assert (full.n_cells, full.mean_value) == (100, 49.5)
     assert all(abs(q - want) <= 1 for q, want in zip((full.q10, full.q50, full.q90), (9, 49, 89)))
     assert tuple(empty)[4:] == (0, None, None, None, None)
@@ -37,5 +39,5 @@ def test_stored_regrid_holds_the_cells_and_can_be_regridded(spark, sf_tiny, out_
         for r in tiles.where("ts < '2011-03-01'").collect() for i, v in enumerate(r.cells) if v is not None
     }
     assert cells == {(r.layer, r.ts, r.x, r.y): r.value for r in resample_bilinear(spark, sf_tiny).where("ts < '2011-03-01'").collect()}
-    attributes = spark.read.json(f"{out_dir}/attributes").first()
+    attributes = read_attributes(spark, out_dir).first()
     assert (attributes.layout_cols, attributes.layout_rows, attributes.tile_size) == (11, 6, 32)

@@ -56,5 +56,5 @@ def test_stream_matches_batch_after_restart(spark, which, request):
 
     current = T.merge_tile_rewrites(tables.load(spark, data_dir, "rain_tiles"), layers)
     masks = Z.zone_masks(Z.cells_in_zones(zones, ZS.read_zones(zones), layers), layers)
-    batch = Z.zonal_series(Z.zone_tile_values(current, masks), layers)
+    batch = Z.zonal_series_mean(Z.monthly_summaries(current), Z.zone_spans(masks, layers))
     _same(_rows(streamed), _rows(batch.select(*streamed.columns)))

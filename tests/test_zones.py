@@ -44,8 +44,8 @@ def test_zone_with_a_hole(spark):
         [day(1, 0, 0, [1.0, 2.0, 3.0, None]), day(1, 1, 0, [5.0, 6.0, 100.0, 7.0]), day(2, 1, 1, [None] * 4)],  # 100 lies in the hole
         "layer string, zoom int, ts timestamp_ntz, tile_col int, tile_row int, cells array<double>",
     )
-    values = Z.zone_tile_values(tiles, Z.zone_masks(cells, layers))
-    assert tuple(Z.zonal_max(values).first()) == (1, "a", 0, 7.0)
-    assert tuple(Z.zonal_mean(values).first()) == (1, "a", 0, 6, 4.0)
-    assert [tuple(r)[3:] for r in Z.zonal_series_mean(values, layers).collect()] == [(dt.date(2012, 1, 1), 6, 4.0), (dt.date(2012, 2, 1), 0, None)]
-    assert [r.max_value for r in Z.zonal_series_max(values, layers).collect()] == [7.0, None]
+    inputs = Z.monthly_summaries(tiles), Z.zone_spans(Z.zone_masks(cells, layers), layers)
+    assert tuple(Z.zonal_max(*inputs).first()) == (1, "a", 0, 7.0)
+    assert tuple(Z.zonal_mean(*inputs).first()) == (1, "a", 0, 6, 4.0)
+    assert [tuple(r)[3:] for r in Z.zonal_series_mean(*inputs).collect()] == [(dt.date(2012, 1, 1), 6, 4.0), (dt.date(2012, 2, 1), 0, None)]
+    assert [r.max_value for r in Z.zonal_series_max(*inputs).collect()] == [7.0, None]
