@@ -26,7 +26,7 @@ from gridfall.operators import imagery as I
 from gridfall.operators import layout as L
 from gridfall.operators import tiles as T
 from gridfall.operators import warp as W
-from gridfall.operators.reproject import reproject_to_crs
+from gridfall.operators.reproject import warp_bands
 from gridfall.plans.file_queries import MERCATOR_PREFIX, RAW_PREFIX, band_files, rain_files
 from gridfall.session import job_dir
 from gridfall.sources import files as FS
@@ -119,10 +119,10 @@ def landsat_mask_ndvi(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/report")
 
 
-def _set_aside(scenes: DataFrame, usable: Column, reason: str, files: DataFrame, out: str) -> DataFrame:
+def _set_aside(scenes: DataFrame, usable: Column, reason: str | Column, files: DataFrame, out: str) -> DataFrame:
     """Store the files whose scene didn't decode (``error``) or isn't ``usable``, with their bytes
     and the reason; return the other scenes."""
-    why = F.coalesce("error", F.when(~F.coalesce(usable, F.lit(False)), F.lit(reason)))
+    why = F.coalesce("error", F.when(~F.coalesce(usable, F.lit(False)), reason if isinstance(reason, Column) else F.lit(reason)))
     rejected = scenes.select("path", why.alias("reason")).where("reason IS NOT NULL")
     rejected.join(files.select("path", "content"), "path").write.mode("overwrite").parquet(f"{out}/quarantine")
     return scenes.where(why.isNull())
@@ -164,24 +164,55 @@ def warp_rain_files_mercator(spark: SparkSession, data_dir: str, prefix: str = R
 def warp_rain_files_sequence(spark: SparkSession, data_dir: str, prefix: str = RAW_PREFIX, ext: str = ".tif",
                              dst_crs: str = "EPSG:5070", method: str = "nearest", no_data_value: float | None = None,
                              partitions: int = 250, out_dir: str | None = None) -> DataFrame:
-    """Warp raw files, dated or not, to ``dst_crs`` by any sampling method and store
+    """Warp all bands of raw files, dated or not, to ``dst_crs`` by any sampling method and store
     ``(basename, GeoTIFF bytes)`` records in a SequenceFile.
 
-    Files are spread over ``partitions`` tasks before they are decoded, once. Those that
-    don't decode, or whose coordinate system is unknown, are stored with the reason. A rerun
+    Files are spread over ``partitions`` tasks before they are decoded, once. Those that don't
+    decode, whose coordinate system is unknown, or that have no place in the target system are
+    stored with the reason. A rerun
     writes the records to a new folder, as Hadoop replaces none; ``records`` names it."""
     out = out_dir or job_dir(spark, f"warp-sequence-{dst_crs.replace(':', '')}-{method}", data_dir)
     files = FS.filter_extension(FS.under_prefix(rain_files(spark, data_dir), prefix), ext)
     spread = files.select("path", "content").repartition(partitions, "path")
     FS.decode_scenes(spread, nodata_override=no_data_value).write.mode("overwrite").parquet(f"{out}/scenes")
     decoded = spark.read.parquet(f"{out}/scenes")
-    scenes = _set_aside(decoded, F.col("crs").isin(list(PROJECTIONS)), "unknown coordinate system", files, out)
-    warped = reproject_to_crs(scenes, dst_crs, method).withColumns(
-        {"cell_width": F.col("cell_size"), "cell_height": F.col("cell_size"), "bands": F.array("cells")}
-    )
+    warp_bands(decoded, dst_crs, method).write.mode("overwrite").parquet(f"{out}/warped")
+    placed = spark.read.parquet(f"{out}/warped").where("bands IS NOT NULL")
+    reason = F.when(F.col("crs").isin(list(PROJECTIONS)), "no place in the target system").otherwise("unknown coordinate system")
+    told = decoded.join(placed.select("path", F.lit(True).alias("placed")), "path", "left")
+    scenes = _set_aside(told, F.col("placed"), reason, files, out)
+    warped = placed.withColumns({"cell_width": F.col("cell_size"), "cell_height": F.col("cell_size")})
     encoded = sinks.encode_geotiffs(warped.join(scenes.select("path", "tags", "nodata", "cell_type"), "path"), ["path"])
     encoded.select("path", FS.basename(F.col("path")).alias("key"), "tiff").write.mode("overwrite").parquet(f"{out}/encoded")
     stored = spark.read.parquet(f"{out}/encoded")
     records = f"{out}/records-{uuid.uuid4().hex}"
     stored.select("key", "tiff").rdd.map(lambda r: (r[0], bytearray(r[1]))).saveAsSequenceFile(records)
     return stored.select("path", "key", F.length("tiff").cast("long").alias("n_bytes"), F.lit(records).alias("records"))
+
+
+def warp_multiband_scenes(spark: SparkSession, data_dir: str, dst_crs: str = "EPSG:5070", sampling_method: str = "nearest",
+                          out_dir: str | None = None) -> DataFrame:
+    """Warp the cloud-masked red and near-infrared bands of each satellite scene to ``dst_crs``.
+
+    Each scene is written as one deflate GeoTIFF with all its bands under ``<out>/files``.
+    Scenes that don't stack, or have no place in the target system, are stored with the reason
+    under ``<out>/quarantine``."""
+    out = out_dir or job_dir(spark, "warp-scenes", data_dir)
+    FS.read_band_files(band_files(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/bands")  # decoded once
+    bands = spark.read.parquet(f"{out}/bands")
+    stacked = I.stack_bands(bands)
+    scenes = stacked.select(
+        "scene_id", "crs", "xmin", (F.col("ymax") - F.col("rows") * F.col("cell_height")).alias("ymin"),
+        (F.col("xmin") + F.col("cols") * F.col("cell_width")).alias("xmax"), "ymax", "cols", "rows",
+        F.array(I.mask_band(F.col("red"), F.col("qa")), I.mask_band(F.col("nir"), F.col("qa"))).alias("bands"),
+    )
+    warp_bands(scenes, dst_crs, sampling_method, "scene_id").write.mode("overwrite").parquet(f"{out}/warped")
+    warped = spark.read.parquet(f"{out}/warped")
+    nowhere = warped.where("bands IS NULL").select("scene_id", F.lit("no place in the target system").alias("reason"))
+    I.stack_quarantine(bands).unionByName(nowhere).write.mode("overwrite").parquet(f"{out}/quarantine")
+    placed = warped.where("bands IS NOT NULL")
+    rasters = placed.withColumns({"cell_width": F.col("cell_size"), "cell_height": F.col("cell_size"), "cell_type": F.lit("float64"), "nodata": F.lit(None).cast("double")})
+    target = F.concat(F.lit(f"{out}/files/"), F.col("scene_id"), F.lit(".tif"))
+    manifest = sinks.write_files(sinks.encode_geotiffs(rasters, ["scene_id"]).withColumn("target", target), "target", "tiff", ["scene_id"])
+    manifest.write.mode("overwrite").parquet(f"{out}/manifest")
+    return placed

@@ -2,11 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from gridfall.functions import tiff
 from gridfall.functions.projections import PROJECTIONS, UTM_ZONES, AlbersEqualArea
 from gridfall.functions.sampling import most_frequent_by
-from gridfall.operators.reproject import reproject_to_crs
+from gridfall.operators.reproject import reproject_to_crs, warp_bands
 from gridfall.operators.warp import clip_world_bounds, reproject, target_grid
+from gridfall.plans.jobs import warp_multiband_scenes
+from gridfall.sources.sinks import read_bytes
 
 
 def test_albers_matches_the_published_example():
@@ -57,3 +61,38 @@ def test_albers_cells_hold_source_values(world, method):
     x, y = PROJECTIONS["EPSG:5070"].forward(-95.0, 39.0)  # row 5, column 8 of the source
     value = grid[int((row.ymax - y) / row.cell_size), int((x - row.xmin) / row.cell_size)]
     assert 0 < row.n_valid < len(row.cells) and (np.isnan(value) or -2 < value < 6)
+
+
+@pytest.fixture()
+def two_bands(spark):
+    """Two made-up bands on one grid near 9 E 45 N; each lacks another cell."""
+    red, nir = [[float(k) for k in range(48)] for _ in range(2)]
+    red[5], nir = None, [v + 100 for v in nir]
+    nir[20] = None
+    rows = [("a", "EPSG:32632", 500_000.0, 4_980_000.0, 508_000.0, 4_986_000.0, 8, 6, [red, nir]),
+            ("world", "EPSG:4326", -180.0, -90.0, 180.0, 90.0, 8, 6, [red, nir]), ("odd", "EPSG:1", 0.0, 0.0, 1.0, 1.0, 8, 6, [red])]
+    return spark.createDataFrame(rows, "scene string, crs string, xmin double, ymin double, xmax double, ymax double, cols int, rows int, bands array<array<double>>")
+
+
+@pytest.mark.parametrize(("target", "method"), [("EPSG:32632", "nearest"), ("EPSG:32633", "bilinear"), ("EPSG:4326", "nearest"), ("EPSG:3857", "average")])
+def test_all_bands_are_warped_alike(two_bands, target, method):
+    found = {r.scene: r for r in warp_bands(two_bands, target, method, "scene").collect()}
+    row = found["a"]
+    assert len(row.bands) == 2 and all(len(b) == row.cols * row.rows for b in row.bands)
+    for n in (1, 2):  # as if it were alone
+        alone = warp_bands(two_bands.where("scene = 'a'").withColumn("bands", F.slice("bands", n, 1)), target, method, "scene").first()
+        assert alone.bands[0] == row.bands[n - 1]
+    if target == "EPSG:32632":
+        assert [v is None for v in row.bands[0]].index(True) == 5 and row.bands[1][5] == 105 and row.bands[1][20] is None
+    assert found["odd"].bands is None and (found["world"].bands is None) == target.startswith("EPSG:326")
+
+
+def test_satellite_scenes_become_files_with_two_bands(spark, sf_tiny, out_dir):
+    scenes = warp_multiband_scenes(spark, sf_tiny, "EPSG:3857", out_dir=out_dir).collect()
+    files = {r.scene_id: tiff.decode(read_bytes(r.path)) for r in spark.read.parquet(f"{out_dir}/manifest").collect()}
+    assert len(files) == len(scenes) > 0
+    for r in scenes:
+        back = files[r.scene_id]
+        assert (back.crs, back.cols, back.rows, len(back.bands)) == ("EPSG:3857", r.cols, r.rows, 2)
+        for band, cells in zip(back.bands, r.bands):
+            np.testing.assert_array_equal(band, [np.nan if v is None else v for v in cells])
