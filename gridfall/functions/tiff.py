@@ -183,7 +183,7 @@ def decode(buf: bytes, with_cells: bool = True, nodata_override: float | None =
     """Decode a GeoTIFF into a :class:`Raster`; NaN and NoData cells become NaN.
 
     ``with_cells=False`` reads the header only (grid, CRS, NoData, tags) and leaves
-    ``bands`` empty. ``nodata_override`` replaces the file's NoData value.
+    ``bands`` empty; a file cut off in its data is an error all the same. ``nodata_override`` replaces the file's NoData value.
     """
     if buf is None or len(buf) < 8:
         raise TiffError("empty or truncated file")
@@ -222,19 +222,16 @@ def decode(buf: bytes, with_cells: bool = True, nodata_override: float | None =
         except ValueError:
             r.nodata = None
     r.tags = _text_tags(t.get(GDAL_METADATA))
-    if not with_cells:
-        return r
-    r.bands = _decode_cells(buf, t, e, cols, rows, spp, cell_type, r.nodata)
+    blocks = _data_blocks(t, cols, rows, spp, len(buf))
+    if with_cells:
+        r.bands = _decode_cells(buf, t, e, cols, rows, spp, cell_type, r.nodata, blocks)
     return r
 
 
-def _decode_cells(buf, t, e, cols, rows, spp, cell_type, nodata):
-    comp = t.get(COMPRESSION, [1])[0]
-    if comp not in (1, 5, 8, 32946):
-        raise TiffError(f"unsupported compression {comp}")
-    predictor = t.get(PREDICTOR, [1])[0]
-    planar = t.get(PLANAR_CONFIG, [1])[0]
-    dtype = np.dtype(NUMPY_TYPES[cell_type]).newbyteorder(e)
+def _data_blocks(t, cols, rows, spp, length):
+    """Width, height, offsets and byte counts of the strips or tiles, all within the file."""
+    if t.get(COMPRESSION, [1])[0] not in (1, 5, 8, 32946):
+        raise TiffError(f"unsupported compression {t[COMPRESSION][0]}")
     tiled = TILE_OFFSETS in t
     if tiled:
         bw, bh = t[TILE_WIDTH][0], t[TILE_LENGTH][0]
@@ -244,20 +241,31 @@ def _decode_cells(buf, t, e, cols, rows, spp, cell_type, nodata):
         offsets, counts = t.get(STRIP_OFFSETS), t.get(STRIP_BYTE_COUNTS)
     if not offsets or not counts or len(offsets) != len(counts):
         raise TiffError("missing data offsets")
+    planes = spp if t.get(PLANAR_CONFIG, [1])[0] == 2 else 1
+    needed = -(-cols // bw) * -(-rows // bh) * planes
+    if len(offsets) < needed:
+        raise TiffError("too few data blocks")
+    if any(o + c > length for o, c in zip(offsets[:needed], counts)):
+        raise TiffError("truncated data")
+    return bw, bh, offsets, counts
+
+
+def _decode_cells(buf, t, e, cols, rows, spp, cell_type, nodata, blocks):
+    comp = t.get(COMPRESSION, [1])[0]
+    predictor = t.get(PREDICTOR, [1])[0]
+    planar = t.get(PLANAR_CONFIG, [1])[0]
+    dtype = np.dtype(NUMPY_TYPES[cell_type]).newbyteorder(e)
+    tiled = TILE_OFFSETS in t
+    bw, bh, offsets, counts = blocks
     across = -(-cols // bw)
-    down = -(-rows // bh)
-    per_plane = across * down
+    per_plane = across * -(-rows // bh)
     planes = spp if planar == 2 else 1
     samples = 1 if planar == 2 else spp
-    if len(offsets) < per_plane * planes:
-        raise TiffError("too few data blocks")
     out = np.empty((planes, rows, cols, samples), dtype=dtype.newbyteorder("="))
     for p in range(planes):
         for b in range(per_plane):
             k = p * per_plane + b
             o, c = offsets[k], counts[k]
-            if o + c > len(buf):
-                raise TiffError("truncated data")
             chunk = buf[o:o + c]
             if comp in (8, 32946):
                 try:

@@ -54,6 +54,15 @@ def test_a_raster_that_uses_every_value_keeps_its_gaps():
     np.testing.assert_array_equal(back.bands[0], cells)
 
 
+@pytest.mark.parametrize("with_cells", [True, False])
+@pytest.mark.parametrize("compress", [True, False])
+def test_files_cut_off_in_their_data_are_errors(with_cells, compress):
+    whole = tiff.encode(_raster(), compress)
+    tiff.decode(whole, with_cells)
+    with pytest.raises(tiff.TiffError):
+        tiff.decode(whole[:-4], with_cells)
+
+
 def test_dated_scenes_and_quarantine(spark, listing):
     scenes = file_queries.read_dated_scenes(spark, listing, f"{listing}/out")
     assert {r.path.removeprefix(RAW): r.bands[0] for r in scenes.collect()} == {
