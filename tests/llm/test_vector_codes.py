@@ -29,8 +29,11 @@ def test_equals_full_comparison(rows, rounds, entries):
     data += [(i, data[50][1]) for i in range(2000, 2400)]  # many equal vectors
     data += [(0, None), (1, [float("nan")] + [0.0] * 15), (2, [1.0, None] * 8), (5000, [float("inf")] * 16), (5001, [0.0] * 16), (5002, [])]
     frame = rows([(i, v, i % 3, "x") for i, v in data], "vec_id long, embedding array<float>, label int, own string")
-    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)  # each batch adapts on its own
+    conf, name = frame.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = conf.get(name)
+    conf.set(name, 100)  # each batch adapts on its own
     codes, books = compress(frame, parts=4, entries=entries, rounds=rounds)
+    conf.set(name, usual)
     want, want_books = brute(data, 4, entries, rounds)
     assert np.array_equal(books, want_books)
     assert {r.vec_id: (bytes(r.own), r.error) for r in codes.collect()} == want
