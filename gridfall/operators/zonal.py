@@ -171,8 +171,12 @@ def _add_extreme_day(held: np.ndarray | None, cells: np.ndarray) -> np.ndarray:
     return day if held is None else np.stack([held[0] + day[0], held[1] + day[1], np.maximum(held[2], day[2])])
 
 
-def monthly_summaries(current: DataFrame) -> DataFrame:
-    """What zonal statistics need of each month and tile key.
+#: What :func:`monthly_summaries` can tell of a month's tile.
+SUMMARIES = ("largest", "means", "days_before", "sum_before", "cells_before", "mean_before")
+
+
+def monthly_summaries(current: DataFrame, names: tuple[str, ...] = SUMMARIES) -> DataFrame:
+    """What zonal statistics need of each month and tile key, as the arrays ``names``.
 
     ``largest`` and ``means`` hold each cell's largest value and mean. Running sums along the
     tile's rows tell the sum of any run of cells from two places: ``days_before`` and
@@ -180,10 +184,14 @@ def monthly_summaries(current: DataFrame) -> DataFrame:
     def finish(held: np.ndarray) -> list[np.ndarray]:
         total, n, largest = held
         mean = total / np.maximum(n, 1)
-        return [np.where(n > 0, largest, np.nan), np.where(n > 0, mean, np.nan), *map(_running, (n, total, n > 0, mean))]
+        found = {
+            "largest": lambda: np.where(n > 0, largest, np.nan), "means": lambda: np.where(n > 0, mean, np.nan),
+            "days_before": lambda: _running(n), "sum_before": lambda: _running(total),
+            "cells_before": lambda: _running(n > 0), "mean_before": lambda: _running(mean),
+        }
+        return [found[name]() for name in names]
 
     dated = current.withColumn("month", month_start(F.col("ts")))
-    names = ("largest", "means", "days_before", "sum_before", "cells_before", "mean_before")
     return fold_tiles(dated, ["layer", "zoom", "month", "tile_col", "tile_row"], "ts", _add_extreme_day, finish, names)
 
 
@@ -217,7 +225,7 @@ def zonal_mean(months: DataFrame, spans: DataFrame) -> DataFrame:
 def zonal_mean_for_year(current: DataFrame, spans: DataFrame, year: int = 2012) -> DataFrame:
     start, end = year_bounds(year)
     in_year = current.where((F.col("ts") >= start) & (F.col("ts") < end))
-    return zonal_mean(monthly_summaries(in_year), spans).select(*ZONE_ID, F.lit(year).alias("year"), "n_cells", "mean_value")
+    return zonal_mean(monthly_summaries(in_year, ("days_before", "sum_before")), spans).select(*ZONE_ID, F.lit(year).alias("year"), "n_cells", "mean_value")
 
 
 def zonal_summary_by_key(zv: DataFrame, key=None, name: str = "year") -> DataFrame:

@@ -175,17 +175,17 @@ def where_intersects(spark: SparkSession, data_dir: str) -> DataFrame:
     return Z.where_intersects(current, zones, parsed, layers)
 
 
-def _monthly_zones(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _monthly_zones(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFrame, DataFrame]:
     current, masks, layers = _zone_values(spark, data_dir)
-    return Z.monthly_summaries(current), Z.zone_spans(masks, layers)
+    return Z.monthly_summaries(current, names), Z.zone_spans(masks, layers)
 
 
 def zonal_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Z.zonal_max(*_monthly_zones(spark, data_dir))
+    return Z.zonal_max(*_monthly_zones(spark, data_dir, "largest"))
 
 
 def zonal_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Z.zonal_mean(*_monthly_zones(spark, data_dir))
+    return Z.zonal_mean(*_monthly_zones(spark, data_dir, "days_before", "sum_before"))
 
 
 def zonal_mean_for_year(spark: SparkSession, data_dir: str, year: int = 2012) -> DataFrame:
@@ -204,15 +204,15 @@ def monthly_composite(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def zonal_series_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Z.zonal_series_max(*_monthly_zones(spark, data_dir))
+    return Z.zonal_series_max(*_monthly_zones(spark, data_dir, "means"))
 
 
 def zonal_series_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Z.zonal_series_mean(*_monthly_zones(spark, data_dir))
+    return Z.zonal_series_mean(*_monthly_zones(spark, data_dir, "cells_before", "mean_before"))
 
 
 def zonal_series_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Z.zonal_series_quantiles(*_monthly_zones(spark, data_dir))
+    return Z.zonal_series_quantiles(*_monthly_zones(spark, data_dir, "means"))
 
 
 def zonal_rain_histogram(spark: SparkSession, data_dir: str, limits: tuple[float, ...] = A.RAIN_CLASSES) -> DataFrame:

@@ -45,7 +45,7 @@ def _update(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, lay
     log = spark.read.schema(log_schema.add("month", "date").add("batch", "long")).parquet(log_dir)
     affected = log.join(touched, ["layer", "zoom", "month"], "left_semi").drop("month", "batch")
     current = T.merge_tile_rewrites(affected, layers)
-    series = Z.zonal_monthly_means(Z.monthly_summaries(current), spans)
+    series = Z.zonal_monthly_means(Z.monthly_summaries(current, ("cells_before", "mean_before")), spans)
     (series.select("zone_id", "n_cells", "mean_value", "layer", "zoom", "month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("layer", "zoom", "month").parquet(out_dir))
