@@ -6,6 +6,10 @@ a witness that is right most of the time. The prior comes from the host: how muc
 language its other texts hold, smoothed towards the host's group, and that towards the
 whole corpus.
 
+A text is judged by what other texts taught: the labelled rows are dealt into folds by a hash
+of their text, and each fold is scored with the counts of the others. So a record's label
+doesn't come back through the text model, not even by way of an exact copy.
+
 Texts without letters (null and empty ones too) and texts that look like none of the
 languages are rejected: their ``kept`` is false. Null declarations, addresses and hosts
 say nothing, or form a host of their own. Without labelled rows there are no languages,
@@ -18,6 +22,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,14 +42,18 @@ def trigrams(text: np.ndarray) -> np.ndarray:
     return (codes * np.uint32(2654435761)) >> np.uint32(16)
 
 
+def _fold(folds: int) -> Column:
+    return F.coalesce(F.pmod(F.xxhash64("text", F.lit("fold")), F.lit(folds)), F.lit(0)).cast("int")
+
+
 class LanguageModel:
-    """Log-probabilities of trigrams for each language."""
+    """Log-probabilities of trigrams for each language, once for each fold of texts: ``table[fold, trigram, language]``."""
 
     def __init__(self, languages: list[str], table_: np.ndarray):
         self.languages, self.table = languages, table_
 
     @classmethod
-    def fit(cls, labelled: DataFrame, texts: int = 4000, least: int = 5) -> LanguageModel:
+    def fit(cls, labelled: DataFrame, texts: int = 4000, least: int = 5, folds: int = 4) -> LanguageModel:
         """Learn from ``labelled`` (doc_id, text, language): about ``texts`` rows of each language, chosen by a hash of the id.
 
         Labels with fewer than ``least`` rows in all are taken for mistakes. Rare languages
@@ -54,24 +63,28 @@ class LanguageModel:
         sizes = stored(labelled.groupBy(F.col("language").alias("name")).agg(F.count("*").alias("rows")).where(F.col("rows") >= least), "language-sizes")
         place = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(1 << 40))
         sample = labelled.join(sizes, F.col("language") == F.col("name")).where(place < F.lit(float(texts << 40)) / F.col("rows"))
-        schema = pa.schema([("language", pa.string()), ("counts", pa.binary())])
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts: dict[str, np.ndarray] = {}
+            counts: dict[tuple[str, int], np.ndarray] = {}
             for batch in batches:
-                for language, text in zip(batch["language"].to_pylist(), byte_views(batch["text"])):
-                    counts.setdefault(language, np.zeros(_SLOTS, np.float32))
-                    counts[language] += np.bincount(trigrams(text), minlength=_SLOTS)
-            yield pa.RecordBatch.from_pylist([{"language": k, "counts": v.tobytes()} for k, v in counts.items()], schema=schema)
-
-        total: dict[str, np.ndarray] = {}
-        for row in map_arrow(sample.select("language", "text").coalesce(8), count, "language string, counts binary").toLocalIterator():
-            total[row.language] = total.get(row.language, 0) + np.frombuffer(bytes(row.counts), np.float32)
-        languages = sorted(k for k in total if total[k].any())
+                for language, fold, text in zip(batch["language"].to_pylist(), batch["fold"].to_pylist(), byte_views(batch["text"])):
+                    held = counts.setdefault((language, fold), np.zeros(_SLOTS, np.int64))
+                    held += np.bincount(trigrams(text), minlength=_SLOTS)
+            for (language, fold), held in counts.items():
+                slots = np.flatnonzero(held)
+                yield pa.RecordBatch.from_arrays([pa.array([language] * len(slots), pa.string()), pa.array(np.full(len(slots), fold, np.int32)), pa.array(slots.astype(np.int32)), pa.array(held[slots])], ["language", "fold", "slot", "n"])
+
+        # At most 2**16 rows a language and fold reach the driver, however many tasks count.
+        counted = map_arrow(sample.select("language", _fold(folds).alias("fold"), "text"), count, "language string, fold int, slot int, n bigint")
+        found = counted.groupBy("language", "fold", "slot").agg(F.sum("n").alias("n")).toArrow()
+        languages = sorted(set(found["language"].unique().to_pylist()))
         if not languages:
-            return cls([], np.zeros((_SLOTS, 0), np.float32))
-        smooth = np.stack([total[k] + 0.01 for k in languages], axis=1)
-        return cls(languages, np.log(smooth / smooth.sum(axis=0)).astype(np.float32))
+            return cls([], np.zeros((folds, _SLOTS, 0), np.float32))
+        column = pc.index_in(found["language"], pa.array(languages, pa.string())).to_numpy()
+        counts = np.zeros((folds, _SLOTS, len(languages)), np.float32)
+        counts[found["fold"].to_numpy(), found["slot"].to_numpy(), column] = found["n"].to_numpy()
+        others = np.maximum(counts.sum(axis=0) - counts, 0) + np.float32(0.01)
+        return cls(languages, np.log(others / others.sum(axis=1, keepdims=True)))
 
     def score(self, docs: DataFrame, others: Sequence[str], weight: float = 0.2, most: float = 40.0) -> DataFrame:
         """``scores`` and ``fit`` of each text, beside the columns ``others``.
@@ -82,22 +95,22 @@ class LanguageModel:
         text no more than ``most`` trigrams' worth. ``fit`` is how much likelier a trigram
         is in the best language than if all were equally frequent; null without letters.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self.table)  # 2**16 rows
+        model = docs.sparkSession.sparkContext.broadcast(self.table)  # 2**16 rows a fold
+        folds, _, width = self.table.shape
         kept = docs.select(*others, "text")
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "text")
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table_ = model.value
-            step = max(1, (1 << 22) // max(1, table_.shape[1]))
+            step = max(1, (1 << 22) // max(1, width))
             for batch in batches:
                 scores, fits = [], []
-                for text in byte_views(batch["text"]):
-                    slots = trigrams(text)
-                    if not len(slots) or not table_.shape[1]:
-                        scores.append([0.0] * table_.shape[1])
+                for text, fold in zip(byte_views(batch["text"]), batch["fold_of_text"].to_pylist()):
+                    slots, table_ = trigrams(text), model.value[fold]
+                    if not len(slots) or not width:
+                        scores.append([0.0] * width)
                         fits.append(None)
                         continue
-                    mean = np.zeros(table_.shape[1])
+                    mean = np.zeros(width)
                     for i in range(0, len(slots), step):
                         mean += table_[slots[i : i + step]].sum(axis=0, dtype=np.float64)
                     mean /= len(slots)
@@ -108,7 +121,7 @@ class LanguageModel:
                 columns = [batch[name] for name in others]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(scores, pa.list_(pa.float64())), pa.array(fits, pa.float64())], [*others, "scores", "fit"])
 
-        return map_arrow(kept, score, f"{schema}, scores array<double>, fit double")
+        return map_arrow(kept.withColumn("fold_of_text", _fold(folds)), score, f"{schema}, scores array<double>, fit double")
 
 
 def _likeliest(names: Column, logs: Column) -> Column:
@@ -159,12 +172,40 @@ def identify(docs: DataFrame, model: LanguageModel, declared: str | None = None,
     return scored.select("doc_id", _likeliest(known, F.col("logs")).alias("language"), (F.exp(F.array_max("logs")) / total).alias("probability"), F.when(kept, _likeliest(known, F.col("scores"))).alias("text_language"), kept.alias("kept"))
 
 
-def documents_with_language(docs: DataFrame) -> DataFrame:
-    """Languages of documents (doc_id, text, lang, source), with the model learned from ``lang`` itself."""
+def page_evidence(pages: DataFrame) -> DataFrame:
+    """What the first page (url, html) of each document tells about its language.
+
+    A page's address holds the language and then its document's number. Returns ``page_of``
+    (the document), ``markup`` (the language that the html element declares), ``in_address``
+    and ``site``; null where a page doesn't say.
+    """
+    told = lambda column, pattern, group=1: F.nullif(F.lower(F.regexp_extract(column, pattern, group)), F.lit(""))
+    address = r"^[^:]*://[^/?#]*/([A-Za-z]{2})/([0-9]+)"
+    found = pages.select(
+        "url",
+        told("url", address, 2).try_cast("bigint").alias("page_of"),
+        told("html", r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]+)").alias("markup"),
+        told("url", address).alias("in_address"),
+        told("url", r"://(?:[^/?#]*\.)?([^./?#]+\.[^./?#]+)").alias("site"),
+    ).where("page_of is not null")
+    first = found.groupBy("page_of").agg(F.min(F.struct("url", "markup", "in_address", "site")).alias("page"))
+    return first.select("page_of", "page.markup", "page.in_address", "page.site")
+
+
+def documents_with_language(docs: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+    """Languages of documents (doc_id, text, lang, source), with the model learned from the ``lang`` of other texts.
+
+    With ``pages`` (url, html), a document's page adds the language in its address and the
+    site as a part of the source, and the page's markup goes before ``lang`` as declaration.
+    """
+    docs = docs.select("doc_id", "text", "lang", "source")
     model = LanguageModel.fit(docs.select("doc_id", "text", F.lower("lang").alias("language")))
-    return identify(docs, model, declared="lang", hosts=["source"])
+    if pages is None:
+        return identify(docs, model, declared="lang", hosts=["source"])
+    known = docs.join(page_evidence(pages), F.col("doc_id") == F.col("page_of"), "left")
+    return identify(known.withColumn("declared", F.coalesce("markup", "lang")), model, declared="declared", address="in_address", hosts=["source", "site"])
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Language of every document, from its text, its declared language and its source."""
-    return documents_with_language(table(spark, data_dir, "documents"))
+    """Language of every document, from its text, its record, its page's markup and address, and its source and site."""
+    return documents_with_language(table(spark, data_dir, "documents"), table(spark, data_dir, "pages"))

@@ -111,11 +111,12 @@ def _texts(batch: pa.RecordBatch) -> list[bytes | None]:
 def remove_repeated_passages(docs: DataFrame, least_words: int = 25, lines_each: int = 1) -> DataFrame:
     """``docs`` (doc_id, text and others) with repeated passages cut from ``text``.
 
-    Adds ``n_chunks_removed``. A document that is nothing but repeated passages gets an
+    Adds ``n_chunks_removed``, in place of a column of that name. A document that is nothing but repeated passages gets an
     empty text. With more ``lines_each`` there are fewer keys to compare, but lines at the
     ends of a passage may stay.
     """
     spark = docs.sparkSession
+    docs = docs.drop("n_chunks_removed")
 
     def passages_of(text: bytes | None) -> list[tuple[int, bytes, int, int]]:
         return passages(chunks(text or b"", least_words, lines_each), least_words)
@@ -147,7 +148,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 25, lines_each:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = [], []
-            for text, keys_ in zip(_texts(batch), batch["dropped_keys"].to_pylist()):
+            for text, keys_ in zip(_texts(batch), batch.column(batch.num_columns - 1).to_pylist()):
                 gone = set(keys_ or ())
                 parts = chunks(text, least_words, lines_each) if gone else []
                 cut_off = {at for k, _, first, end in passages(parts, least_words) if k in gone for at in range(first, end)}
@@ -159,7 +160,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 25, lines_each:
             columns[at] = pa.array(texts, pa.large_binary()).cast(pa.large_string()).cast(batch.schema.field(at).type)
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], [*batch.schema.names[:-1], "n_chunks_removed"])
 
-    both = docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left").drop("dropped_id")
+    both = docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left").select(*[docs[f"`{c}`"] for c in docs.columns], dropped["dropped_keys"])
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return map_arrow(both, cut, f"{schema}, n_chunks_removed bigint")
 

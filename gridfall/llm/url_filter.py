@@ -88,15 +88,22 @@ class UrlFilter:
         counts = rows.agg(F.count("*"), F.avg("label")).first()
         if not counts[0] or counts[1] in (0.0, 1.0):
             return cls(None, None, counts[1] or 0.0)
-        suffixes = stored(rows.groupBy("suffix").agg(((F.sum("label") + 20 * counts[1]) / (F.count("*") + 20)).alias("suffix_rate")), "url-suffixes")
-        sample = rows.join(suffixes, "suffix").orderBy(F.xxhash64("url"), "url", "label").limit(most)
+        counted = stored(rows.groupBy("suffix").agg(F.sum("label").alias("bad"), F.count("*").alias("all")), "url-suffixes")
+        rate = lambda bad, all_: ((bad + 20 * counts[1]) / (all_ + 20)).alias("suffix_rate")
+        suffixes = counted.select("suffix", rate(F.col("bad"), F.col("all")))
+        # A URL's own label doesn't count in the rate that the trees learn from.
+        sample = rows.join(counted, "suffix").select(*rows.columns, rate(F.col("bad") - F.col("label"), F.col("all") - 1)).orderBy(F.xxhash64("url"), "url", "label").limit(most)
         trees = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=7, featuresCol="features", labelCol="label")
         return cls(trees.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample)), suffixes, counts[1])
 
     def judge(self, urls: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
-        """Add ``host, path, rule, verdict`` (block or allow) and ``unwanted_score`` to ``urls`` (url and others)."""
+        """Add ``host, path, rule, verdict`` (block or allow) and ``unwanted_score`` to ``urls`` (url and others).
+
+        Columns of ``urls`` with these names are replaced; all others pass unchanged.
+        """
         rule, verdict = rule_of(rules)
-        judged = with_parts(urls)
+        others = [c for c in urls.columns if c.lower() not in ("url", "host", "path", "rule", "verdict", "unwanted_score")]
+        judged = with_parts(urls.select("url", F.struct(*[F.col(f"`{c}`") for c in others]).alias("other_columns") if others else F.lit(None).alias("other_columns")))
         if self.model is None:
             judged = judged.withColumn("unwanted_score", F.lit(0.0))
         else:
@@ -105,7 +112,8 @@ class UrlFilter:
             judged = self.model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(judged))
             judged = judged.select(*kept, vector_to_array("probability")[1].alias("unwanted_score"))
         method = F.when(F.col("unwanted_score") > 0.5, "block").otherwise("allow")
-        return judged.withColumns({"rule": rule, "verdict": F.coalesce(verdict, method)})
+        judged = judged.withColumns({"rule": rule, "verdict": F.coalesce(verdict, method)})
+        return judged.select("url", *[F.col("other_columns").getField(c).alias(c) for c in others], "host", "path", "rule", "verdict", "unwanted_score")
 
 
 def labelled_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:

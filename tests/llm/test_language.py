@@ -2,7 +2,7 @@
 
 import random
 
-from gridfall.llm.language import LanguageModel, identify
+from gridfall.llm.language import LanguageModel, documents_with_language, identify, page_evidence
 
 PARTS = {"en": ["th", "ing", "er", "the", "wh", "ea"], "de": ["sch", "ei", "ung", "ü", "der", "ch"], "fr": ["eau", "é", "ou", "que", "la", "oi"]}
 
@@ -44,3 +44,32 @@ def test_rare_and_many_languages(rows):
     texts = {i: (" ".join(word(parts) for _ in range(30)), name) for i, (name, parts) in enumerate(rare.items())}
     got = identify(rows([(i, t, name) for i, (t, name) in texts.items()], "doc_id long, text string, host string"), model, hosts=["host"]).collect()
     assert {r.doc_id: (r.language, r.kept) for r in got} == {i: (name, True) for i, (_, name) in texts.items()}
+
+
+def test_text_and_host_overrule_wrong_declarations(rows):
+    """Made-up documents, every tenth with another language's name; the corpus's own labels teach the model."""
+    rng = random.Random(10)
+    truth = {i: rng.choice(sorted(PARTS)) for i in range(400)}
+    wrong = {i: next(x for x in sorted(PARTS) if x != lang) if i % 10 == 0 else lang for i, lang in truth.items()}
+    docs = rows([(i, text(rng, lang, 40), wrong[i], f"{lang}-source", 1) for i, lang in truth.items()], "doc_id long, text string, lang string, source string, site int")
+    assert {r.doc_id: r.language for r in documents_with_language(docs).collect()} == truth
+    url = "https://www.{0}.example.com/{1}/{2}?q=1"
+    data = [(url.format("a", lang.upper(), i), f"<!DOCTYPE html><html class='x' lang=\"{wrong[i]}\"><p>") for i, lang in truth.items() if i % 3]
+    pages = rows(data + data[:5] + [(None, None), ("no address", ""), (url.format("a", "en", "9" * 30), "<html>")], "url string, html string")
+    assert {r.doc_id: r.language for r in documents_with_language(docs, pages).collect()} == truth
+
+
+def test_label_of_a_text_is_not_its_own_witness(rows):
+    """A text in letters of its own, named like nothing else in them, teaches nothing about itself or its copies."""
+    rng = random.Random(11)
+    data = [(i, text(rng, lang, 40), lang) for i in range(200) for lang in [rng.choice(sorted(PARTS))]]
+    strange = "zzyx qqvk xzzy kvqq " * 30
+    labelled = rows(data + [(500 + i, strange, "de") for i in range(6)], "doc_id long, text string, language string")
+    got = {r.doc_id: r for r in identify(labelled, LanguageModel.fit(labelled)).collect()}
+    assert not any(got[500 + i].kept for i in range(6)) and all(got[i].language == lang for i, _, lang in data)
+
+
+def test_evidence_of_pages(rows):
+    pages = [("http://m.news.example.org/FR/12#x", "<html lang=fr-CA>"), ("http://x.org/de/7", "<HTML data-lang='en' LANG = 'de'>"), ("http://x.org/about", "<html lang='en'>"), ("http://x.org/en/8", None), (None, "<html lang='en'>")]
+    got = {r.page_of: (r.markup, r.in_address, r.site) for r in page_evidence(rows(pages, "url string, html string")).collect()}
+    assert got == {12: ("fr", "fr", "example.org"), 7: ("de", "de", "x.org"), 8: (None, "en", "x.org")}

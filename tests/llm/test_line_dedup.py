@@ -60,5 +60,9 @@ def test_passages_of_short_lines_go_whole(rows):
 def test_copies_go_with_their_short_lines(rows):
     rng = random.Random(6)
     text = "\n\n".join([line(rng, 4), line(rng, 40), line(rng, 3), line(rng, 30), line(rng, 5)])
-    got = {r.doc_id: r.text for r in remove_repeated_passages(rows([(1, text), (2, text), (3, "too short"), (4, "too short")], "doc_id long, text string")).collect()}
-    assert got == {1: text, 2: "", 3: "too short", 4: "too short"}
+    clashing = "doc_id long, text string, dropped_id int, n_chunks_removed string, dropped_keys string, key int, `a.b` int"
+    data = [(i, t, 1, "old", "mine", 2, 3) for i, t in [(1, text), (2, text), (3, "too short"), (4, "too short")]]
+    got = remove_repeated_passages(rows(data, clashing)).collect()
+    assert {r.doc_id: r.text for r in got} == {1: text, 2: "", 3: "too short", 4: "too short"}
+    assert {(r.dropped_id, r.dropped_keys, r.key, r["a.b"]) for r in got} == {(1, "mine", 2, 3)}
+    assert {r.doc_id: r.n_chunks_removed > 0 for r in got} == {1: False, 2: True, 3: False, 4: False}

@@ -27,6 +27,8 @@ def test_held_out_accuracy(rows):
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
     data = [(f"http://{word()}-{word()}{rng.randint(10, 99)}.info/p?a={i}&b=1", 1) if i % 3 == 0 else (f"https://www.{word()}.com/news/{i}", 0) for i in range(600)]
     judge = UrlFilter.fit(rows(data[::2], "url string, unwanted int"), rounds=4)
-    got = judge.judge(rows(data[1::2] + [(None, 0), ("", 0)], "url string, unwanted int")).collect()
+    clashing = "url string, unwanted int, features string, entropy string, `suffix` int, `a.b` int, rule int"
+    got = judge.judge(rows([(*d, "mine", "too", 3, 4, 5) for d in data[1::2] + [(None, 0), ("", 0)]], clashing)).collect()
+    assert {(r.features, r.entropy, r.suffix, r["a.b"], r.rule) for r in got} == {("mine", "too", 3, 4, None)}
     assert sum((r.verdict == "block") == bool(r.unwanted) for r in got if r.url) / 300 > 0.95
     assert len(got) == 302
