@@ -148,21 +148,21 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 25, lines_each:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = [], []
-            for text, keys_ in zip(_texts(batch), batch.column(batch.num_columns - 1).to_pylist()):
+            for text, keys_ in zip(_texts(batch), batch["dropped_keys"].to_pylist()):
                 gone = set(keys_ or ())
                 parts = chunks(text, least_words, lines_each) if gone else []
                 cut_off = {at for k, _, first, end in passages(parts, least_words) if k in gone for at in range(first, end)}
                 kept = [body for at, (_, body) in enumerate(parts) if at not in cut_off]
                 counts.append(len(parts) - len(kept))
                 texts.append(b"".join(kept).rstrip(b"\n") if gone else text)
-            at = batch.schema.get_field_index("text")
-            columns = batch.columns[:-1]
-            columns[at] = pa.array(texts, pa.large_binary()).cast(pa.large_string()).cast(batch.schema.field(at).type)
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], [*batch.schema.names[:-1], "n_chunks_removed"])
-
-    both = docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left").select(*[docs[f"`{c}`"] for c in docs.columns], dropped["dropped_keys"])
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return map_arrow(both, cut, f"{schema}, n_chunks_removed bigint")
+            cut_texts = pa.array(texts, pa.large_binary()).cast(pa.large_string()).cast(batch["text"].type)
+            yield pa.RecordBatch.from_arrays([batch["others"], cut_texts, pa.array(counts, pa.int64())], ["others", "text", "n_chunks_removed"])
+
+    packed = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others"))
+    both = packed.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left").select("others", "text", "dropped_keys")
+    schema = both.select("others", "text", F.lit(0).cast("bigint").alias("n_chunks_removed")).schema
+    columns = [F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in docs.columns]
+    return map_arrow(both, cut, schema).select(*columns, "n_chunks_removed")
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
