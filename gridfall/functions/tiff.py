@@ -179,11 +179,15 @@ def _epsg(keys: list | None) -> str | None:
     return f"EPSG:{code}" if code and code != 32767 else None
 
 
-def decode(buf: bytes, with_cells: bool = True, nodata_override: float | None = None) -> Raster:
+def decode(buf: bytes, with_cells: bool = True, nodata_override: float | None = None,
+           window: tuple[int, int, int, int] | None = None) -> Raster:
     """Decode a GeoTIFF into a :class:`Raster`; NaN and NoData cells become NaN.
 
     ``with_cells=False`` reads the header only (grid, CRS, NoData, tags) and leaves
-    ``bands`` empty; a file cut off in its data is an error all the same. ``nodata_override`` replaces the file's NoData value.
+    ``bands`` empty; a file cut off in its data is an error all the same. ``nodata_override`` replaces the file's NoData value. ``window`` (first
+    column, first row, columns, rows; inside the raster) limits ``bands`` to those cells.
+    ``buf`` may be anything that has a length and gives bytes for slices; only the header and
+    the blocks that the window touches are read.
     """
     if buf is None or len(buf) < 8:
         raise TiffError("empty or truncated file")
@@ -224,7 +228,7 @@ def decode(buf: bytes, with_cells: bool = True, nodata_override: float | None =
     r.tags = _text_tags(t.get(GDAL_METADATA))
     blocks = _data_blocks(t, cols, rows, spp, len(buf))
     if with_cells:
-        r.bands = _decode_cells(buf, t, e, cols, rows, spp, cell_type, r.nodata, blocks)
+        r.bands = _decode_cells(buf, t, e, cols, rows, spp, cell_type, r.nodata, blocks, window or (0, 0, cols, rows))
     return r
 
 
@@ -250,7 +254,7 @@ def _data_blocks(t, cols, rows, spp, length):
     return bw, bh, offsets, counts
 
 
-def _decode_cells(buf, t, e, cols, rows, spp, cell_type, nodata, blocks):
+def _decode_cells(buf, t, e, cols, rows, spp, cell_type, nodata, blocks, window):
     comp = t.get(COMPRESSION, [1])[0]
     predictor = t.get(PREDICTOR, [1])[0]
     planar = t.get(PLANAR_CONFIG, [1])[0]
@@ -261,9 +265,15 @@ def _decode_cells(buf, t, e, cols, rows, spp, cell_type, nodata, blocks):
     per_plane = across * -(-rows // bh)
     planes = spp if planar == 2 else 1
     samples = 1 if planar == 2 else spp
-    out = np.empty((planes, rows, cols, samples), dtype=dtype.newbyteorder("="))
+    left, top, width, height = window
+    touched = [
+        by * across + bx
+        for by in range(top // bh, -(-(top + height) // bh))
+        for bx in range(left // bw, -(-(left + width) // bw))
+    ]
+    out = np.empty((planes, height, width, samples), dtype=dtype.newbyteorder("="))
     for p in range(planes):
-        for b in range(per_plane):
+        for b in touched:
             k = p * per_plane + b
             o, c = offsets[k], counts[k]
             chunk = buf[o:o + c]
@@ -281,9 +291,9 @@ def _decode_cells(buf, t, e, cols, rows, spp, cell_type, nodata, blocks):
                 raise TiffError("short data block")
             block = np.frombuffer(chunk[:need], dtype=dtype)
             block = _undo_predictor(block.copy(), predictor, samples, bw, dtype).reshape(h, bw, samples)
-            y0, x0 = by * bh, bx * bw
-            hh, ww = min(h, rows - y0), min(bw, cols - x0)
-            out[p, y0:y0 + hh, x0:x0 + ww, :] = block[:hh, :ww, :]
+            y0, x0 = max(by * bh, top), max(bx * bw, left)
+            y1, x1 = min(by * bh + h, top + height), min(bx * bw + bw, left + width)
+            out[p, y0 - top:y1 - top, x0 - left:x1 - left, :] = block[y0 - by * bh:y1 - by * bh, x0 - bx * bw:x1 - bx * bw, :]
     bands = []
     for s in range(spp):
         plane = out[s, :, :, 0] if planar == 2 else out[0, :, :, s]
@@ -333,58 +343,47 @@ def encode(r: Raster, compress: bool = True) -> bytes:
         raw = pix[y:y + rows_per_strip].tobytes()
         strips.append(zlib.compress(raw, 6) if compress else raw)
 
-    entries = []  # (tag, type, values)
-    entries.append((IMAGE_WIDTH, 4, [r.cols]))
-    entries.append((IMAGE_LENGTH, 4, [r.rows]))
-    entries.append((BITS_PER_SAMPLE, 3, [dtype.itemsize * 8] * spp))
-    entries.append((COMPRESSION, 3, [8 if compress else 1]))
-    entries.append((PHOTOMETRIC, 3, [1]))
-    entries.append((STRIP_OFFSETS, 4, [0] * len(strips)))
-    entries.append((SAMPLES_PER_PIXEL, 3, [spp]))
-    entries.append((ROWS_PER_STRIP, 4, [rows_per_strip]))
-    entries.append((STRIP_BYTE_COUNTS, 4, [len(s) for s in strips]))
-    entries.append((PLANAR_CONFIG, 3, [1]))
-    entries.append((SAMPLE_FORMAT, 3, [fmt] * spp))
+    def header(strip_offsets: list[int]) -> bytes:
+        sizes = [len(strip) for strip in strips]
+        return b"II" + struct.pack("<HI", 42, 8) + directory(r, cell_type, nodata, spp, rows_per_strip, strip_offsets, sizes, 8, compress)
+
+    start = len(header([0] * len(strips)))
+    offsets = [start + sum(len(x) for x in strips[:k]) for k in range(len(strips))]
+    return header(offsets) + b"".join(strips)
+
+
+def directory(r: Raster, cell_type: str, nodata: float | None, bands: int, rows_per_strip: int,
+              offsets: list[int], sizes: list[int], at: int, compress: bool = True) -> bytes:
+    """The directory of a little-endian, stripped GeoTIFF and its values, for byte ``at`` of the file."""
+    bits, is_float = np.dtype(NUMPY_TYPES[cell_type]).itemsize * 8, cell_type.startswith("float")
+    fields = {
+        IMAGE_WIDTH: (4, [r.cols]), IMAGE_LENGTH: (4, [r.rows]), BITS_PER_SAMPLE: (3, [bits] * bands),
+        COMPRESSION: (3, [8 if compress else 1]), PHOTOMETRIC: (3, [1]), STRIP_OFFSETS: (4, offsets),
+        SAMPLES_PER_PIXEL: (3, [bands]), ROWS_PER_STRIP: (4, [rows_per_strip]), STRIP_BYTE_COUNTS: (4, sizes),
+        PLANAR_CONFIG: (3, [1]), SAMPLE_FORMAT: (3, [3 if is_float else 2 if cell_type.startswith("int") else 1] * bands),
+    }
     if r.xmin is not None:
-        entries.append((MODEL_PIXEL_SCALE, 12, [r.scale_x, r.scale_y, 0.0]))
-        entries.append((MODEL_TIEPOINT, 12, [0.0, 0.0, 0.0, r.xmin, r.ymax, 0.0]))
+        fields[MODEL_PIXEL_SCALE] = (12, [r.scale_x, r.scale_y, 0.0])
+        fields[MODEL_TIEPOINT] = (12, [0.0, 0.0, 0.0, r.xmin, r.ymax, 0.0])
     if r.crs:
         code = int(r.crs.split(":")[1])
-        geographic = code == 4326
-        keys = [1, 1, 0, 3, 1024, 0, 1, 2 if geographic else 1, 1025, 0, 1, 1,
-                GEOGRAPHIC_CS_KEY if geographic else PROJECTED_CS_KEY, 0, 1, code]
-        entries.append((GEO_KEY_DIRECTORY, 3, keys))
+        model, key = (2, GEOGRAPHIC_CS_KEY) if code == 4326 else (1, PROJECTED_CS_KEY)
+        fields[GEO_KEY_DIRECTORY] = (3, [1, 1, 0, 3, 1024, 0, 1, model, 1025, 0, 1, 1, key, 0, 1, code])
     if r.tags:
         items = "".join(f'<Item name="{k}">{v}</Item>' for k, v in r.tags.items())
-        entries.append((GDAL_METADATA, 2, f"<GDALMetadata>{items}</GDALMetadata>"))
+        fields[GDAL_METADATA] = (2, f"<GDALMetadata>{items}</GDALMetadata>")
     if nodata is not None:
-        text = repr(float(nodata)) if fmt == 3 else str(int(nodata))
-        entries.append((GDAL_NODATA, 2, text))
-    entries.sort(key=lambda x: x[0])
-
-    def packed(typ, vals):
-        if typ == 2:
-            return vals.encode("latin-1") + b"\0"
-        _, code = FIELD_TYPES[typ]
-        return struct.pack("<" + code * len(vals), *vals)
-
-    def header(strip_offsets: list[int]) -> bytes:
-        n = len(entries)
-        data_start = 8 + 2 + 12 * n + 4
-        ifd, extra = bytearray(struct.pack("<H", n)), bytearray()
-        for tag, typ, vals in entries:
-            blob = packed(typ, strip_offsets if tag == STRIP_OFFSETS else vals)
-            count = len(blob) if typ == 2 else len(vals)
-            if len(blob) <= 4:
-                ifd += struct.pack("<HHI", tag, typ, count) + blob.ljust(4, b"\0")
-            else:
-                if len(extra) % 2:
-                    extra += b"\0"
-                ifd += struct.pack("<HHII", tag, typ, count, data_start + len(extra))
-                extra += blob
-        ifd += struct.pack("<I", 0)
-        return b"II" + struct.pack("<HI", 42, 8) + bytes(ifd) + bytes(extra)
-
-    start = len(header([0] * len(strips)))
-    offsets = [start + sum(len(x) for x in strips[:k]) for k in range(len(strips))]
-    return header(offsets) + b"".join(strips)
+        fields[GDAL_NODATA] = (2, repr(float(nodata)) if is_float else str(int(nodata)))
+
+    entries, values = bytearray(struct.pack("<H", len(fields))), bytearray()
+    values_at = at + 2 + 12 * len(fields) + 4
+    for tag, (kind, held) in sorted(fields.items()):
+        data = held.encode("latin-1") + b"\0" if kind == 2 else struct.pack("<" + FIELD_TYPES[kind][1] * len(held), *held)
+        entries += struct.pack("<HHI", tag, kind, len(data) if kind == 2 else len(held))
+        if len(data) <= 4:
+            entries += data.ljust(4, b"\0")
+        else:
+            values += b"\0" * (len(values) % 2)
+            entries += struct.pack("<I", values_at + len(values))
+            values += data
+    return bytes(entries + struct.pack("<I", 0) + values)

@@ -46,6 +46,28 @@ def read_bytes(uri: str) -> bytes:
         return f.read()
 
 
+class FileBytes:
+    """A file whose slices are read when asked for, for decoders that need only parts of it."""
+
+    def __init__(self, uri: str):
+        fs, path = _fs(uri)
+        self._file = fs.open_input_file(path)
+        self._size = self._file.size()
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, stop, _ = part.indices(self._size)
+        return self._file.read_at(max(0, stop - start), start)
+
+    def __enter__(self) -> FileBytes:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._file.close()
+
+
 def write_files(frame: DataFrame, path_col: str, bytes_col: str, key_cols: list[str]) -> DataFrame:
     """Write each row's ``bytes_col`` to ``path_col``; returns ``key_cols, path, n_bytes``.
 
