@@ -128,12 +128,14 @@ def _likeliest(names: Column, logs: Column) -> Column:
     return F.element_at(names, F.array_position(logs, F.array_max(logs)).cast("int"))
 
 
-def identify(docs: DataFrame, model: LanguageModel, declared: str | None = None, address: str | None = None, hosts: Sequence[str] = (), trust: float = 0.9, inertia: float = 10.0) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, declared: str | None = None, address: str | None = None, hosts: Sequence[str] = (), trust: float = 0.9, inertia: float = 10.0, pages: DataFrame | None = None) -> DataFrame:
     """Language of each row of ``docs`` (doc_id, text and the named columns).
 
     ``declared`` and ``address`` name columns with language codes, each right with
     probability ``trust``. ``hosts`` names columns from the widest group to the host
     itself; a group counts as much as ``inertia`` texts against what is below it.
+    ``pages`` comes from :func:`page_evidence` and meets the scores, so that no text is shuffled:
+    markup goes before the declared language, and the site is one more host, below the others.
     Returns ``doc_id, language, probability, text_language, kept``.
     """
     names = model.languages
@@ -142,8 +144,14 @@ def identify(docs: DataFrame, model: LanguageModel, declared: str | None = None,
     facts = {"doc_id": F.col("doc_id"), "text": F.col("text")}
     facts |= {f"host_{i}": F.coalesce(F.col(c).cast("string"), F.lit("")) for i, c in enumerate(hosts)}
     known = F.array(*[F.lit(name) for name in names])
-    facts |= {k: F.array_position(known, F.lower(F.col(c))) for k, c in (("declared", declared), ("address", address)) if c}
-    scored = stored(model.score(docs.select(*[v.alias(k) for k, v in facts.items()]), [k for k in facts if k != "text"]), "language-scores")
+    facts |= {k: F.lower(F.col(c)) if c else F.lit(None).cast("string") for k, c in (("declared", declared), ("address", address))}
+    scored = model.score(docs.select(*[v.alias(k) for k, v in facts.items()]), [k for k in facts if k != "text"])
+    if pages is not None:
+        site = F.coalesce("site", F.lit("")).alias(f"host_{len(hosts)}")
+        hosts = [*hosts, "site"]
+        told = {"declared": F.coalesce("markup", "declared"), "address": F.coalesce("in_address", "address")}
+        scored = scored.join(pages, F.col("doc_id") == F.col("page_of"), "left").select(*[c for c in scored.columns if c not in told], site, *[v.alias(k) for k, v in told.items()])
+    scored = stored(scored.withColumns({k: F.array_position(known, F.col(k)) for k in ("declared", "address")}), "language-scores")
 
     # Languages stay in arrays, so that plans don't grow with the square of their number.
     shares = scored.where("fit > 0")
@@ -163,9 +171,8 @@ def identify(docs: DataFrame, model: LanguageModel, declared: str | None = None,
     logs = F.zip_with(prior, "scores", lambda p, x: F.log(p) + x)
     right, wrong = float(np.log(trust)), float(np.log((1 - trust) / max(1, len(names) - 1)))
     for witness in ("declared", "address"):
-        if witness in facts:
-            told = F.col(witness)
-            logs = F.transform(logs, lambda x, i: x + F.when(told == i + 1, right).when(told > 0, wrong).otherwise(0.0))
+        told = F.col(witness)
+        logs = F.transform(logs, lambda x, i: x + F.when(told == i + 1, right).when(told > 0, wrong).otherwise(0.0))
     scored = scored.select("doc_id", "fit", "scores", logs.alias("logs"))
     total = F.aggregate("logs", F.lit(0.0), lambda acc, x: acc + F.exp(x))
     kept = F.coalesce(F.col("fit") > 0, F.lit(False))
@@ -200,10 +207,7 @@ def documents_with_language(docs: DataFrame, pages: DataFrame | None = None) ->
     """
     docs = docs.select("doc_id", "text", "lang", "source")
     model = LanguageModel.fit(docs.select("doc_id", "text", F.lower("lang").alias("language")))
-    if pages is None:
-        return identify(docs, model, declared="lang", hosts=["source"])
-    known = docs.join(page_evidence(pages), F.col("doc_id") == F.col("page_of"), "left")
-    return identify(known.withColumn("declared", F.coalesce("markup", "lang")), model, declared="declared", address="in_address", hosts=["source", "site"])
+    return identify(docs, model, declared="lang", hosts=["source"], pages=None if pages is None else page_evidence(pages))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
