@@ -41,26 +41,23 @@ def _ingest_batch(files: DataFrame, batch: int, layout: DataFrame, root: str) ->
     _replace(checked.withColumn("batch", F.lit(batch)), f"{root}/scenes", "batch", "status")
     scenes = spark.read.schema(checked.schema.add("batch", "long")).parquet(f"{root}/scenes").where(F.col("batch") == batch)
     tiles = W.cut_scenes(run_scenes(scenes), layout)
-    _replace(tiles.withColumns({"month": month_start(F.col("ts")), "batch": F.lit(batch)}), f"{root}/log", "run", "month", "batch")
+    dated = tiles.withColumns({"month": month_start(F.col("ts")), "batch": F.lit(batch)})
+    _replace(dated.repartition("run", "month"), f"{root}/log", "run", "month", "batch")  # one file a month
     log = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log")
     touched = log.where(F.col("batch") == batch).select("run", "month").distinct()
     months = log.join(touched, ["run", "month"], "left_semi")
     merged = first_values(months, ["run", "month", "ts", "tile_col", "tile_row"], "path")
-    _replace(merged, f"{root}/tiles", "run", "month")
+    _replace(merged.repartition("run", "month"), f"{root}/tiles", "run", "month")
 
 
 def run_ingest_stream(spark: SparkSession, files_dir: str, layout: DataFrame, root: str,
-                      files_glob: str = "rain_files.parquet", max_files: int = 1) -> DataFrame:
+                      files_glob: str = "rain_files.parquet", max_files: int | None = 1) -> DataFrame:
     """Ingest every listing now under ``files_dir`` and return all tiles under ``root``.
 
     ``layout`` fixes the tile grid of each run. Calling this again with the same ``root``
     goes on where the last call stopped. Files set aside are the rows of ``root/scenes``
     with a status other than ``ok``."""
-    schema = spark.read.parquet(f"{files_dir.rstrip('/')}/{files_glob}").schema
-    stream = (
-        spark.readStream.schema(schema).option("pathGlobFilter", files_glob)
-        .option("maxFilesPerTrigger", max_files).parquet(files_dir)
-    )
+    stream = tables.stream(spark, files_dir, files_glob, max_files)
     query = (
         stream.writeStream.foreachBatch(lambda files, batch: _ingest_batch(files, batch, layout, root))
         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
@@ -80,4 +77,4 @@ def stream_ingest_rain_files(spark: SparkSession, data_dir: str, root: str | Non
     under ``root``. The layouts are measured on the first call and stay as they are."""
     root = root or job_root(spark, "ingest-stream", data_dir)
     run_layouts(rain_files(spark, data_dir), INGEST_MODES["local"][0]).write.mode("ignore").parquet(f"{root}/layout.parquet")
-    return run_ingest_stream(spark, data_dir, tables.load(spark, root, "layout"), root)
+    return run_ingest_stream(spark, data_dir, tables.load(spark, root, "layout"), root, max_files=None)
