@@ -46,26 +46,22 @@ def _update(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, lay
     affected = log.join(touched, ["layer", "zoom", "month"], "left_semi").drop("month", "batch")
     current = T.merge_tile_rewrites(affected, layers)
     series = Z.zonal_monthly_means(Z.monthly_summaries(current, ("cells_before", "mean_before")), spans)
-    (series.select("zone_id", "n_cells", "mean_value", "layer", "zoom", "month")
+    (series.select("zone_id", "n_cells", "mean_value", "layer", "zoom", "month").repartition("layer", "zoom", "month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("layer", "zoom", "month").parquet(out_dir))
 
 
 def run_zonal_series_stream(spark: SparkSession, tiles_dir: str, layers: DataFrame, zones: DataFrame, root: str,
-                            tiles_glob: str = "rain_tiles.parquet", max_files: int = 1) -> DataFrame:
+                            tiles_glob: str = "rain_tiles.parquet", max_files: int | None = 1) -> DataFrame:
     """Process every tile-log file now under ``tiles_dir`` (files matching ``tiles_glob``)
     and return the result table. Calling it again with the same ``root`` resumes from
     the checkpoint and only processes new files."""
-    log_schema = spark.read.parquet(f"{tiles_dir.rstrip('/')}/{tiles_glob}").schema
     masks = Z.zone_masks(Z.cells_in_zones(zones, ZS.read_zones(zones), layers), layers)
     spans = Z.zone_spans(masks, layers).cache()
-    stream = (
-        spark.readStream.schema(log_schema).option("pathGlobFilter", tiles_glob)
-        .option("maxFilesPerTrigger", max_files).parquet(tiles_dir)
-    )
+    stream = tables.stream(spark, tiles_dir, tiles_glob, max_files)
     query = (
         stream.writeStream.foreachBatch(
-            lambda b, i: _update(spark, b, i, root, layers, spans, _copy_schema(log_schema))
+            lambda b, i: _update(spark, b, i, root, layers, spans, _copy_schema(stream.schema))
         )
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
@@ -90,5 +86,5 @@ def stream_zonal_series_mean(spark: SparkSession, data_dir: str, root: str | Non
     root = root or shared_dir(spark, "stream_zonal_series", uuid.uuid4().hex)
     layers = tables.load(spark, data_dir, "layers")
     zones = tables.load(spark, data_dir, "zones")
-    out = run_zonal_series_stream(spark, data_dir, layers, zones, root)
+    out = run_zonal_series_stream(spark, data_dir, layers, zones, root, max_files=None)
     return out.orderBy("zone_id", "layer", "zoom", "month")
