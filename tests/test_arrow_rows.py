@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 import numpy as np
+import pyarrow as pa
 
 from gridfall.functions import arrow
 
@@ -15,3 +16,9 @@ def test_slices_convert_only_their_own_values():
     rows = [arrow.numpy_rows(column.slice(n, 1))[0] for n in range(len(column))]
     assert time.monotonic() - start < 20
     assert all(len(row) == 1000 for row in rows) and rows[7][0] == 7 and np.isnan(rows[8]).all()
+
+
+def test_rows_one_after_another():
+    column = pa.array([[1.0, None], None, [], [3.0]] * 10)
+    got = [[None if np.isnan(v) else v for v in row] for row in arrow.each_row(column)]
+    assert got == [[1.0, None], [], [], [3.0]] * 10
