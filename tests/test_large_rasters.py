@@ -4,9 +4,10 @@ import glob
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gridfall.functions import tiff
-from gridfall.operators.large_rasters import read_chunks, read_headers, warp_large_rasters, write_strips
+from gridfall.operators.large_rasters import read_chunks, read_headers, warp_large_rasters, with_chunks, write_strips
 from gridfall.operators.reproject import plan_grid, warp
 from gridfall.sources.sinks import write_bytes_atomically
 
@@ -76,3 +77,9 @@ def test_chunks_of_a_file(spark, raster, out_dir):
     assert len(chunks) == 4 and (last.cols, last.rows) == (46, 6)
     assert (last.xmin, last.ymax) == pytest.approx((-130 + 64 * 0.7, 55 - 64 * 0.5))
     assert last.cells == raster.bands[0].reshape(70, 110)[64:, 64:].ravel().tolist()
+
+
+def test_chunks_are_spread_over_tasks(spark):
+    grids = spark.createDataFrame([("a", 4000, 4000)], "path string, cols int, rows int")
+    chunks = with_chunks(grids, "cols", "rows", 1000).withColumn("task", F.spark_partition_id())
+    assert chunks.count() == 16 and chunks.select("task").distinct().count() > 2
