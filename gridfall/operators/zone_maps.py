@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,18 +17,20 @@ _BOX = ["left", "top", "cols", "rows", "tile_size"]
 def _assemble(batches):
     """Put the pieces of each zone and month into the zone's box, one raster at a time."""
     for batch in batches:
-        boxes = batch.select(_BOX).to_pylist()
-        for n, box in enumerate(boxes):
-            raster, size = np.full((box["rows"], box["cols"]), np.nan), box["tile_size"]
-            pieces = batch.column("pieces")[n].values
-            places, values = arrow.numpy_rows(pieces.field("idx")), arrow.numpy_rows(pieces.field("vals"))
-            for col, row, idx, vals in zip(pieces.field("tile_col").to_pylist(), pieces.field("tile_row").to_pylist(), places, values):
-                idx = idx.astype(int)
-                raster[row * size + idx // size - box["top"], col * size + idx % size - box["left"]] = vals
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(k).slice(n, 1) for k in [*ZONE_ID, "month", *_BOX]), arrow.cells_array([raster.ravel()])],
-                [*ZONE_ID, "month", *_BOX, "cells"],
-            )
+        pieces = batch.column("pieces")
+        offsets = pieces.offsets.to_numpy()
+        cols, rows = (pieces.values.field(k).to_numpy() for k in ("tile_col", "tile_row"))
+        places, values = (arrow.numpy_rows(pieces.values.field(k)) for k in ("idx", "vals"))
+
+        def rasters():
+            for n, box in enumerate(batch.select(_BOX).to_pylist()):
+                raster, size = np.full((box["rows"], box["cols"]), np.nan), box["tile_size"]
+                for i in range(offsets[n], offsets[n + 1]):
+                    idx = places[i].astype(int)
+                    raster[rows[i] * size + idx // size - box["top"], cols[i] * size + idx % size - box["left"]] = values[i]
+                yield n, raster.ravel()
+
+        yield from arrow.row_batches(batch, [*ZONE_ID, "month", *_BOX], ["cells"], rasters())
 
 
 def clip_to_zones(months: DataFrame, masks: DataFrame, layers: DataFrame) -> DataFrame:
