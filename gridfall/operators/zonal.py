@@ -285,20 +285,25 @@ def monthly_tiles(current: DataFrame, strict: bool = False) -> DataFrame:
     return fold_tiles(dated, ["layer", "zoom", "month", "tile_col", "tile_row"], "ts", _add_day, finish, ("n_days", "cells"))
 
 
-def monthly_cells(months: DataFrame, layers: DataFrame) -> DataFrame:
-    """``layer, zoom, month, x, y, n_days, value``: the cells of :func:`monthly_tiles`."""
+def _cell_rows(tiles: DataFrame, layers: DataFrame, *arrays: str) -> DataFrame:
+    """``layer, zoom, month, x, y`` and the elements of ``arrays``: one row for each cell of monthly tiles."""
     t = F.col("tile_size")
-    cells = months.join(layer_meta(layers).select("layer", "zoom", "tile_size"), LAYER_ID).select(
-        "layer", "zoom", "month", "tile_col", "tile_row", "tile_size", F.posexplode(F.arrays_zip("n_days", "cells")).alias("i", "c"),
+    cells = tiles.join(layer_meta(layers).select("layer", "zoom", "tile_size"), LAYER_ID).select(
+        "layer", "zoom", "month", "tile_col", "tile_row", "tile_size", F.posexplode(F.arrays_zip(*arrays)).alias("i", "c"),
     )
     return cells.select(
         "layer", "zoom", "month",
         (F.col("tile_col").cast("long") * t + F.col("i") % t).alias("x"),
         (F.col("tile_row").cast("long") * t + F.floor(F.col("i") / t)).cast("long").alias("y"),
-        F.col("c.n_days").cast("long").alias("n_days"), F.col("c.cells").alias("value"),
+        *[F.col(f"c.{name}").alias(name) for name in arrays],
     )
 
 
+def monthly_cells(months: DataFrame, layers: DataFrame) -> DataFrame:
+    """``layer, zoom, month, x, y, n_days, value``: the cells of :func:`monthly_tiles`."""
+    return _cell_rows(months, layers, "n_days", "cells").withColumn("n_days", F.col("n_days").cast("long")).withColumnRenamed("cells", "value")
+
+
 def monthly_composite(current: DataFrame, layers: DataFrame, strict: bool = False) -> DataFrame:
     """``layer, zoom, month, x, y, n_days, value``: per-cell mean of each month's valid
     values; with ``strict`` a month with any NoData day is NULL."""
@@ -349,9 +354,49 @@ def zonal_series_quantiles(months: DataFrame, spans: DataFrame) -> DataFrame:
 
 def compare_with_normal(composite: DataFrame) -> DataFrame:
     """Each monthly cell value beside its normal: the mean of the cell's values in the same
-    calendar month of all years that have one. ``ratio`` is NULL where the normal is 0."""
+    calendar month of all years that have one. ``ratio`` is NULL where the normal is 0.
+
+    ``composite`` has rows of single cells (:func:`monthly_composite`) or, which moves far less
+    data, whole tiles (:func:`monthly_tiles`). Tiles get the arrays ``n_years`` and ``normal``;
+    :func:`compared_cells` makes the rows of their cells."""
+    if "cells" in composite.columns:
+        return _tiles_with_normal(composite)
     same_month = Window.partitionBy("layer", "zoom", "x", "y", F.month("month"))
-    return composite.where(F.col("value").isNotNull()).select(
+    return _with_ratio(composite.where(F.col("value").isNotNull()).select(
         "layer", "zoom", "month", "x", "y", "value",
         F.count("value").over(same_month).alias("n_years"), F.avg("value").over(same_month).alias("normal"),
-    ).withColumn("ratio", F.try_divide("value", "normal"))
+    ))
+
+
+def _with_ratio(compared: DataFrame) -> DataFrame:
+    return compared.withColumn("ratio", F.try_divide("value", "normal"))
+
+
+def _add_year(held: np.ndarray | None, cells: np.ndarray) -> np.ndarray:
+    """Sums and years with a value of every cell."""
+    valid = ~np.isnan(cells)
+    year = np.stack([np.where(valid, cells, 0.0), valid])
+    return year if held is None else held + year
+
+
+def _tiles_with_normal(months: DataFrame) -> DataFrame:
+    def finish(held: np.ndarray) -> list[np.ndarray]:
+        total, n = held
+        return [n, np.where(n > 0, total / np.maximum(n, 1), np.nan)]
+
+    keys = ["layer", "zoom", "calendar_month", "tile_col", "tile_row"]
+    dated = months.select("layer", "zoom", "month", "tile_col", "tile_row", "cells", F.coalesce(F.month("month"), F.lit(0)).alias("calendar_month"))
+    normals = fold_tiles(dated, keys, "month", _add_year, finish, ("n_years", "normal"))
+    return dated.join(normals, keys).drop("calendar_month")
+
+
+def compared_cells(compared: DataFrame, layers: DataFrame) -> DataFrame:
+    """The cells with a value of tiles from :func:`compare_with_normal`, one row for each."""
+    cells = _cell_rows(compared, layers, "cells", "n_years", "normal").withColumnRenamed("cells", "value")
+    return _with_ratio(cells.where(F.col("value").isNotNull()).withColumn("n_years", F.col("n_years").cast("long")))
+
+
+def ratio_tiles(compared: DataFrame) -> DataFrame:
+    """The ratios to the normal as monthly tiles, for months in which any cell has a value."""
+    ratios = F.zip_with("cells", "normal", lambda value, normal: F.try_divide(value, normal))
+    return compared.where(F.exists("cells", lambda v: v.isNotNull())).select("layer", "zoom", "month", "tile_col", "tile_row", ratios.alias("cells"))

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from gridfall.operators.zonal import compare_with_normal, monthly_summaries, zonal_series_quantiles
+from gridfall.operators.zonal import compare_with_normal, compared_cells, monthly_summaries, ratio_tiles, zonal_series_quantiles
 from gridfall.plans.catalog_queries import resample_to_layer
 from gridfall.plans.layer_queries import resample_bilinear
 from gridfall.sources.catalog import read_attributes
@@ -19,6 +19,23 @@ def test_ratio_to_normal(spark):
     }
 
 
+def test_tiles_beside_their_normal(spark):
+    """Whole tiles need no row for each cell; a month without any value gives no tile."""
+    rows = [("a", 0, dt.date(2011, 1, 1), 1, 0, [2.0, 0.0, None, None]), ("a", 0, dt.date(2012, 1, 1), 1, 0, [6.0, 0.0, 5.0, None]),
+            ("a", 0, dt.date(2012, 2, 1), 1, 0, [3.0, None, None, None]), ("a", 0, dt.date(2012, 3, 1), 1, 0, [None] * 4)]
+    months = spark.createDataFrame(rows, "layer string, zoom int, month date, tile_col int, tile_row int, cells array<double>")
+    layers = spark.sql("SELECT 'a' layer, 0 zoom, '' crs, '' cell_type, 0D nodata, 0D x0, 0D y0, 1D cell_width, 1D cell_height, 2 tile_size, 2 layout_cols, 1 layout_rows")
+    compared = compare_with_normal(months)
+    assert {(r.month, r.x, r.y): tuple(r)[5:] for r in compared_cells(compared, layers).collect()} == {
+        (dt.date(2011, 1, 1), 2, 0): (2.0, 2, 4.0, 0.5), (dt.date(2012, 1, 1), 2, 0): (6.0, 2, 4.0, 1.5),
+        (dt.date(2011, 1, 1), 3, 0): (0.0, 2, 0.0, None), (dt.date(2012, 1, 1), 3, 0): (0.0, 2, 0.0, None),
+        (dt.date(2012, 1, 1), 2, 1): (5.0, 1, 5.0, 1.0), (dt.date(2012, 2, 1), 2, 0): (3.0, 1, 3.0, 1.0),
+    }
+    assert {r.month: r.cells for r in ratio_tiles(compared).collect()} == {
+        dt.date(2011, 1, 1): [0.5, None, None, None], dt.date(2012, 1, 1): [1.5, None, 1.0, None], dt.date(2012, 2, 1): [1.0, None, None, None],
+    }
+
+
 def test_quantiles_of_cell_means(spark):
     """Cell k of a hundred has the monthly mean k; one zone holds NoData alone."""
     days = [dt.datetime(2012, 1, d, 12) for d in (1, 2)]
