@@ -16,6 +16,9 @@ from gridfall.functions import arrow, sampling
 from gridfall.operators.tiles import LAYER_ID, TILE_KEY, data_cells, layer_meta
 from gridfall.session import ship_package
 
+#: Source cells of the new tiles that are sampled together (8 bytes each, and a few copies).
+STACK_CELLS = 100_000
+
 
 def coarser_layers(layers: DataFrame, factor: float = 1.5) -> DataFrame:
     """The layers' attributes after regridding: cells ``factor`` times as wide and high, and
@@ -62,37 +65,56 @@ def _pieces(current: DataFrame, layers: DataFrame, factor: float, reach: int) ->
 
 
 def _sampler(method: str, factor: float, reach: int):
-    def new_tile(col: int, row: int, size: int, grid_cols: int, grid_rows: int, parts) -> np.ndarray:
-        step = size * factor
-        x0, y0 = int(np.floor(col * step)) - reach, int(np.floor(row * step)) - reach
-        side = int(np.ceil(step)) + 2 * reach + 1
-        window = np.full((side, side), np.nan)
-        for x, y, width, cells in parts:
-            block = cells.reshape(-1, width)
-            window[y - y0 : y - y0 + len(block), x - x0 : x - x0 + width] = block
-        X, Y = col * size + np.arange(size), row * size + np.arange(size)
-        u, v = (X + 0.5) * factor - x0, (Y + 0.5) * factor - y0
-        values = sampling.sample(window, u[None, :], v[:, None], method, factor, factor)
-        values[Y >= grid_rows] = np.nan
-        values[:, X >= grid_cols] = np.nan
-        return values.ravel()
+    def corner(col: int, row: int, size: int) -> tuple[int, int]:
+        return int(np.floor(col * size * factor)) - reach, int(np.floor(row * size * factor)) - reach
+
+    def window(col: int, row: int, size: int, parts) -> np.ndarray:
+        x0, y0 = corner(col, row, size)
+        side = int(np.ceil(size * factor)) + 2 * reach + 1
+        cells = np.full((side, side), np.nan)
+        for x, y, width, part in parts:
+            block = part.reshape(-1, width)
+            cells[y - y0 : y - y0 + len(block), x - x0 : x - x0 + width] = block
+        return cells
+
+    def positions(col: int, row: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+        x0, y0 = corner(col, row, size)
+        centres = np.arange(size) + 0.5
+        return (col * size + centres) * factor - x0, (row * size + centres) * factor - y0
+
+    def new_tiles(keys, parts_of):
+        """``(number, cells)`` of each new tile. Neighbours in the batch that are sampled at the same
+        places of their windows, as all are where tiles start on whole cells, are sampled together."""
+        places, same, waiting = None, None, []
+
+        def sampled():
+            if not waiting:
+                return
+            values = sampling.sample(np.stack([w for *_, w in waiting]), places[0][None, :], places[1][:, None], method, factor, factor)
+            for (n, (col, row, size, grid_cols, grid_rows), _), cells in zip(waiting, values):
+                cells[max(grid_rows - row * size, 0):] = np.nan
+                cells[:, max(grid_cols - col * size, 0):] = np.nan
+                if not np.isnan(cells).all():
+                    yield n, cells.ravel()
+
+        for n, key in enumerate(keys):
+            here = positions(*key[:3])
+            found = (here[0].tobytes(), here[1].tobytes())
+            if found != same or len(waiting) * waiting[0][2].size >= STACK_CELLS:
+                yield from sampled()
+                places, same, waiting = here, found, []
+            waiting.append((n, key, window(*key[:3], parts_of(n))))
+        yield from sampled()
 
     def run(batches):
         for batch in batches:
             parts = batch.column("parts")
-            fields = [parts.values.field(k).to_numpy() for k in ("col_from", "row_from", "width")]
+            fields = [parts.values.field(k).to_numpy().tolist() for k in ("col_from", "row_from", "width")]
             blocks = arrow.numpy_rows(parts.values.field("part"))
-            offsets = parts.offsets.to_numpy()
+            offsets = parts.offsets.to_pylist()
             keys = zip(*[batch.column(k).to_pylist() for k in ("tile_col", "tile_row", "tile_size", "grid_cols", "grid_rows")])
-
-            def rows():
-                for n, key in enumerate(keys):
-                    span = range(offsets[n], offsets[n + 1])
-                    cells = new_tile(*key, [(*(f[i] for f in fields), blocks[i]) for i in span])
-                    if not np.isnan(cells).all():
-                        yield n, cells
-
-            yield from arrow.row_batches(batch, TILE_KEY, ["cells"], rows())
+            parts_of = lambda n: [(*(f[i] for f in fields), blocks[i]) for i in range(offsets[n], offsets[n + 1])]
+            yield from arrow.row_batches(batch, TILE_KEY, ["cells"], new_tiles(keys, parts_of))
 
     return run
 
