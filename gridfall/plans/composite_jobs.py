@@ -20,13 +20,19 @@ def _publish(sums: DataFrame, layers: DataFrame, out: str, until: str) -> None:
     C.write_layer(tiles, layers, out, source=until, replace=True)
 
 
+def _note_state(spark: SparkSession, out: str, until: str, folder: str) -> None:
+    """Remember where the sums up to ``until`` lie. No Python worker is started for this one row."""
+    state = spark.range(0, 1, 1, 1).select(F.lit(until).alias("until"), F.lit(folder).alias("folder"))
+    state.write.mode("append").json(f"{out}/states")
+
+
 def store_composite(log: DataFrame, layers: DataFrame, out: str, until: str) -> None:
     """Store the monthly composite of all tile writes up to ``until`` under ``out``."""
     spark = log.sparkSession
     current = merge_tile_rewrites(log.where(F.col("written_at") <= F.lit(until).cast("timestamp")), layers)
     folder = f"{out}/sums/{uuid.uuid4().hex}"
     M.monthly_sums(current).write.parquet(folder)
-    spark.createDataFrame([(until, folder)], "until string, folder string").write.mode("append").json(f"{out}/states")
+    _note_state(spark, out, until, folder)
     _publish(spark.read.parquet(folder), layers, out, until)
 
 
@@ -49,7 +55,7 @@ def update_composite(log: DataFrame, layers: DataFrame, out: str, since: str, un
     months = spark.read.parquet(f"{folder}-months")
     kept = sums.join(months.select(*M.MONTH_KEY), M.MONTH_KEY, "left_anti")
     kept.unionByName(months.where(F.col("days")[0] > 0).select(*M.MONTH_KEY, *M.SUMS)).write.parquet(folder)
-    spark.createDataFrame([(until, folder)], "until string, folder string").write.mode("append").json(f"{out}/states")
+    _note_state(spark, out, until, folder)
     _publish(spark.read.parquet(folder), layers, out, until)
     return months.select(*M.MONTH_KEY, "n_changed", "old_cells", "new_cells")
 

@@ -70,6 +70,13 @@ def test_composite_takes_in_writes(spark, layers, out_dir):
         composite_jobs.update_composite(log, layers, out_dir, "2012-01-01")
 
 
+def test_the_state_of_a_composite_needs_no_python_workers(spark, layers, out_dir, monkeypatch):
+    log = spark.createDataFrame([_write(1, [1.0] * 4, 1)], LOG)
+    monkeypatch.setattr(type(spark), "createDataFrame", None)  # its rows come from Python workers
+    composite_jobs.store_composite(log, layers, out_dir, "2012-02-05")
+    assert spark.read.json(f"{out_dir}/states").first().until == "2012-02-05"
+
+
 @pytest.mark.parametrize("steps", [["2012-03-01"], ["2011-06-01", "2012-01-01", "2012-09-01"]])
 def test_updates_end_at_the_whole_composite(spark, odd_dir, out_dir, steps):
     log, layers = tables.load(spark, odd_dir, "rain_tiles"), tables.load(spark, odd_dir, "layers")
